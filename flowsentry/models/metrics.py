@@ -47,17 +47,22 @@ def per_class_metrics(df: DataFrame, label: str = "label", prediction: str = "pr
     )
 
 
-def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: rows, accuracy, and precision, recall and F1 weighted by class support."""
-    classes = per_class_metrics(df, label, prediction)
+def weighted_summary(rows_name: str = "rows") -> list:
+    """Aggregate columns over per-class metrics: row count, accuracy, and precision,
+    recall and F1 weighted by class support."""
     rows = F.sum("support")
-    return classes.agg(
-        rows.cast("long").alias("rows"),
+    return [
+        rows.cast("long").alias(rows_name),
         (F.sum("hits") / rows).alias("accuracy"),
         (F.sum(F.col("precision") * F.col("support")) / rows).alias("weighted_precision"),
         (F.sum(F.col("recall") * F.col("support")) / rows).alias("weighted_recall"),
         (F.sum(F.col("f1") * F.col("support")) / rows).alias("weighted_f1"),
-    )
+    ]
+
+
+def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """One row: rows, accuracy, and precision, recall and F1 weighted by class support."""
+    return per_class_metrics(df, label, prediction).agg(*weighted_summary())
 
 
 def binary_auc(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:

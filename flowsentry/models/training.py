@@ -78,7 +78,7 @@ def make_classifier(name: str, params: dict | None = None, num_inputs: int | Non
     else:
         raise ValueError(f"unknown algorithm {name!r}")
     for key, value in params.items():
-        est = est.set(est.getParam(key), value)
+        est.set(est.getParam(key), value)
     return est
 
 
@@ -148,14 +148,15 @@ def _dense_label(df: DataFrame, classes: list[int], label: str = "label") -> Dat
     return df.withColumn(label, index.cast("double"))
 
 
-def _build(train: DataFrame, algorithm: str, task: str, params: dict | None, layout: str):
-    """Fits the protocol vocabulary and returns (indexer model, later stages, classes, label mapping on?)."""
+def _build(train: DataFrame, algorithm: str, task: str, params: dict | None, layout: str, numeric: list[str] | None = None):
+    """Fits the protocol vocabulary; returns (indexer model, later stages, classifier, classes, dense labels?)."""
     opts = ALGORITHM_FEATURES[algorithm]
-    stages = feature_stages(encoding=opts["encoding"], unseen=opts["unseen"], scale=opts["scale"], layout=layout)
+    numeric = list(numeric) if numeric is not None else numeric_features(layout)
+    stages = feature_stages(encoding=opts["encoding"], unseen=opts["unseen"], scale=opts["scale"], layout=layout, numeric=numeric)
     indexer_model = stages[0].fit(train)
     vocabulary = len(indexer_model.labelsArray[0])
     classes = [0, 1] if task == "binary" else _class_list(train)
-    width = len(numeric_features(layout)) + (vocabulary if opts["encoding"] == "onehot" else 1)
+    width = len(numeric) + (vocabulary if opts["encoding"] == "onehot" else 1)
     classifier = make_classifier(algorithm, params, num_inputs=width, num_classes=len(classes))
     if isinstance(classifier, (DecisionTreeClassifier, RandomForestClassifier)):
         classifier.setMaxBins(max(32, vocabulary + 1))
@@ -163,19 +164,35 @@ def _build(train: DataFrame, algorithm: str, task: str, params: dict | None, lay
     return indexer_model, stages[1:], classifier, classes, dense
 
 
-def train_model(train: DataFrame, algorithm: str, task: str = "multiclass", params: dict | None = None, layout: str = "full") -> FlowModel:
+def _output_classes(classes: list[int], dense: bool, task: str) -> list[int]:
+    """Class ids by model output index: the trained classes when labels were renumbered,
+    otherwise the identity over 0..max."""
+    if dense:
+        return classes
+    return [0, 1] if task == "binary" else list(range(max(classes) + 1))
+
+
+def train_model(
+    train: DataFrame,
+    algorithm: str,
+    task: str = "multiclass",
+    params: dict | None = None,
+    layout: str = "full",
+    numeric: list[str] | None = None,
+) -> FlowModel:
     """Fits one algorithm on prepared training rows (label not null).
 
     ``task='binary'`` collapses the label to attack or normal first.
+    ``numeric`` overrides the numeric feature columns (rates and flags by default).
     """
     if task == "binary":
         train = binary_label(train)
     started = time.time()
-    indexer_model, later, classifier, classes, dense = _build(train, algorithm, task, params, layout)
+    indexer_model, later, classifier, classes, dense = _build(train, algorithm, task, params, layout, numeric)
     fit_rows = _dense_label(train, classes) if dense else train.withColumn("label", F.col("label").cast("double"))
     pipeline = Pipeline(stages=[indexer_model, *later, classifier]).fit(fit_rows)
     model = PipelineModel(stages=pipeline.stages)
-    return FlowModel(algorithm, task, model, classes if dense else list(range(max(classes) + 1)) if task == "multiclass" else [0, 1], layout, {"fit_seconds": time.time() - started})
+    return FlowModel(algorithm, task, model, _output_classes(classes, dense, task), layout, {"fit_seconds": time.time() - started})
 
 
 @dataclass
@@ -195,6 +212,7 @@ def cross_validate(
     fold_col: str = "fold",
     parallelism: int = 4,
     layout: str = "full",
+    num_folds: int = 5,
 ) -> TuningResult:
     """Grid search by k-fold cross-validation on a stable fold column, then a refit on all rows.
 
@@ -219,6 +237,7 @@ def cross_validate(
         estimatorParamMaps=maps or builder.build(),
         evaluator=evaluator,
         foldCol=fold_col,
+        numFolds=num_folds,
         parallelism=parallelism,
         seed=SEED,
     )
@@ -228,6 +247,5 @@ def cross_validate(
     best_stages = cv_model.bestModel.stages
     pipeline = PipelineModel(stages=[indexer_model, *best_stages])
     seconds = time.time() - started
-    out_classes = classes if dense else (list(range(max(classes) + 1)) if task == "multiclass" else [0, 1])
-    model = FlowModel(algorithm, task, pipeline, out_classes, layout, {"fit_seconds": seconds, "params": grid[best]})
+    model = FlowModel(algorithm, task, pipeline, _output_classes(classes, dense, task), layout, {"fit_seconds": seconds, "params": grid[best]})
     return TuningResult(model, grid, metrics, best, seconds)

@@ -61,7 +61,7 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, schema: Stru
 def read_json_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """One message per line of the UTF-8 files arriving in a landing folder, unchanged,
     with the file's modification time as ``ts``."""
-    reader = spark.readStream.format("text").option("wholetext", False)
+    reader = spark.readStream.format("text").option("wholetext", False).option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     lines = reader.load(landing)
