@@ -105,9 +105,15 @@ def protocol_indexer(unseen: str = "keep", input_col: str = "proto", output_col:
     return StringIndexer(inputCol=input_col, outputCol=output_col, handleInvalid=unseen, stringOrderType="frequencyDesc")
 
 
-def protocol_encoder(input_col: str = "proto_index", output_col: str = "proto_onehot") -> OneHotEncoder:
-    """One-hot encodes the protocol index into k slots; an unseen protocol is all zeros."""
-    return OneHotEncoder(inputCols=[input_col], outputCols=[output_col], dropLast=True, handleInvalid="keep")
+def protocol_encoder(unseen: str = "keep", input_col: str = "proto_index", output_col: str = "proto_onehot") -> OneHotEncoder:
+    """One-hot encodes the protocol index into k slots; an unseen protocol is all zeros.
+
+    Under ``keep`` the indexer's metadata already counts the unseen index k as
+    a (k+1)-th category, which the dropped last slot turns into all zeros.
+    Under ``skip`` it counts k categories, so the encoder adds the extra one.
+    """
+    handle = "error" if unseen == "keep" else "keep"
+    return OneHotEncoder(inputCols=[input_col], outputCols=[output_col], dropLast=True, handleInvalid=handle)
 
 
 def feature_stages(
@@ -128,7 +134,7 @@ def feature_stages(
     numeric = list(numeric) if numeric is not None else numeric_features(layout)
     stages: list = [protocol_indexer(unseen)]
     if encoding == "onehot":
-        stages.append(protocol_encoder())
+        stages.append(protocol_encoder(unseen))
         encoded = "proto_onehot"
     elif encoding == "index":
         encoded = "proto_index"
