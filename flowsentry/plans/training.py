@@ -51,9 +51,19 @@ def training_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return train, holdout
 
 
+def cached_for_fitting(train: DataFrame) -> DataFrame:
+    """Training rows spread over at least as many partitions as the cluster has cores,
+    then cached: fitting makes many passes, and MLlib works partition by partition,
+    so a small table in one file would otherwise be fitted by a single task."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    return train.persist()
+
+
 def fit_on_training_part(spark: SparkSession, data_dir: str, algorithm: str, task: str = "multiclass") -> tuple[FlowModel, DataFrame]:
     train, holdout = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     try:
         model = train_model(train, algorithm, task)
     finally:
@@ -110,7 +120,7 @@ def _tuning_rows(spark: SparkSession, result, param_name: str, mlib_name: str) -
 
 def _tune(spark: SparkSession, data_dir: str, algorithm: str, grid: list[dict]):
     train, _ = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     try:
         result = cross_validate(train, algorithm, grid)
     finally:
@@ -147,7 +157,7 @@ def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str |
     training part, hold-out evaluation, model saved under root/multiclass/random_forest,
     and the run appended to a table of training runs."""
     train, holdout = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     try:
         result = cross_validate(train, "random_forest", [{"numTrees": 100, "maxDepth": 10}])
         train_rows = train.count()
@@ -203,7 +213,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str, algorithms: list[str] | None = None) -> DataFrame:
     """Accuracy, weighted metrics and detected attacks of several models on the same hold-out flows."""
     train, holdout = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     try:
         models = [train_model(train, a) for a in (algorithms or MULTICLASS_MODELS)]
     finally:
@@ -225,7 +235,7 @@ def binary_detection_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each algorithm trained attack-versus-normal, saved under root/binary/name, and
     ranked by exact ROC area of P(attack) on the hold-out flows."""
     train, holdout = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     root = model_root(spark)
     results = None
     try:
@@ -281,7 +291,7 @@ def model_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message scored by each multiclass model; flows scored, attacks flagged and
     scoring wall time per model (the tree and perceptron drop unseen protocols)."""
     train, _ = training_parts(spark, data_dir)
-    train = train.persist()
+    train = cached_for_fitting(train)
     try:
         models = [train_model(train, a) for a in SCORING_MODELS]
     finally:
@@ -305,7 +315,7 @@ def train_extended_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     records; verdicts for the hold-out records (msg_id a multiple of five)."""
     archived = features.parse_extended_records(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value"))
     rows = features.prepare_extended_features(archived).where(F.col("label").isNotNull())
-    train = rows.where(F.col("msg_id") % 5 != 0).persist()
+    train = cached_for_fitting(rows.where(F.col("msg_id") % 5 != 0))
     holdout = rows.where(F.col("msg_id") % 5 == 0)
     try:
         model = train_model(train, "random_forest", numeric=features.EXTENDED_MEASURE_COLUMNS + features.flag_columns("full"))

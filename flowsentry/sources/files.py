@@ -10,25 +10,30 @@ from flowsentry.schemas import CAPTURE_SCHEMA, LABELLED_SCHEMA
 from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 
 
-def read_labelled_csv(spark: SparkSession, path: str, schema: StructType = LABELLED_SCHEMA) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, schema: StructType = LABELLED_SCHEMA, null_value: str | None = None) -> DataFrame:
     """Reads a folder of headed CSV files with a declared schema, never inferred.
 
     Columns bind by position, whatever the header says. Empty cells, short
     rows and cells that are not numbers of the declared type read as null;
-    a bad cell never fails the job or drops its row.
+    a bad cell never fails the job or drops its row. With ``null_value``,
+    only that marker reads as null and an empty quoted cell stays an empty
+    string.
     """
+    reader = spark.read.option("nullValue", null_value) if null_value is not None else spark.read
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def read_capture_csv(spark: SparkSession, path: str, schema: StructType = CAPTURE_SCHEMA) -> DataFrame:
+def read_capture_csv(spark: SparkSession, path: str, schema: StructType = CAPTURE_SCHEMA, null_value: str | None = None) -> DataFrame:
     """Reads a replay capture (headed CSV) with every field as text."""
-    return read_labelled_csv(spark, path, schema)
+    return read_labelled_csv(spark, path, schema, null_value)
 
 
 def is_header_line(df: DataFrame) -> F.Column:
