@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +24,6 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +42,10 @@ ALGORITHM_FEATURES = {
     "naive_bayes": {"encoding": "onehot", "unseen": "keep", "scale": "standard"},
 }
 
+# Tree learners: more memory per pass and cached node ids mean fewer passes over the
+# data for the same trees.
+TREE_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
 # Algorithms that need labels numbered 0..m-1 without gaps.
 DENSE_LABELS = {"perceptron", "naive_bayes"}
 
@@ -65,9 +69,9 @@ def make_classifier(name: str, params: dict | None = None, num_inputs: int | Non
     elif name == "elastic_net":
         est = LogisticRegression(maxIter=10, regParam=1e-5, elasticNetParam=0.1, threshold=0.1, family="binomial")
     elif name == "decision_tree":
-        est = DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED)
+        est = DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED, **TREE_SPEED)
     elif name == "random_forest":
-        est = RandomForestClassifier(numTrees=100, maxDepth=10, impurity="gini", seed=SEED)
+        est = RandomForestClassifier(numTrees=100, maxDepth=10, impurity="gini", seed=SEED, **TREE_SPEED)
     elif name == "perceptron":
         hidden = params.pop("hidden_layers", [20, 30, 10])
         est = MultilayerPerceptronClassifier(
@@ -210,42 +214,42 @@ def cross_validate(
     grid: list[dict],
     task: str = "multiclass",
     fold_col: str = "fold",
-    parallelism: int = 4,
+    parallelism: int = 5,
     layout: str = "full",
     num_folds: int = 5,
 ) -> TuningResult:
     """Grid search by k-fold cross-validation on a stable fold column, then a refit on all rows.
 
-    Picks by accuracy (multiclass) or ROC area (binary); ties go to the earlier
-    grid point. ``grid`` lists parameter overrides by MLlib name.
+    Every (grid point, fold) fit is independent, so up to ``parallelism`` of them
+    run at once as concurrent Spark jobs (MLlib's own cross-validator runs only
+    grid points concurrently, which leaves a one-point grid fitting fold after
+    fold). Picks by accuracy (multiclass) or ROC area (binary); ties go to the
+    earlier grid point. ``grid`` lists parameter overrides by MLlib name.
     """
     if task == "binary":
         train = binary_label(train)
     started = time.time()
     indexer_model, later, classifier, classes, dense = _build(train, algorithm, task, grid[0], layout)
     rows = _dense_label(train, classes) if dense else train.withColumn("label", F.col("label").cast("double"))
-    rows = rows.withColumn(fold_col, F.col(fold_col).cast("int"))
-    indexed = indexer_model.transform(rows)
-    builder = ParamGridBuilder()
-    maps = [{classifier.getParam(k): v for k, v in point.items()} for point in grid]
+    indexed = indexer_model.transform(rows.withColumn(fold_col, F.col(fold_col).cast("int")))
     if task == "binary":
         evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC")
     else:
         evaluator = MulticlassClassificationEvaluator(metricName="accuracy")
-    cv = CrossValidator(
-        estimator=Pipeline(stages=[*later, classifier]),
-        estimatorParamMaps=maps or builder.build(),
-        evaluator=evaluator,
-        foldCol=fold_col,
-        numFolds=num_folds,
-        parallelism=parallelism,
-        seed=SEED,
-    )
-    cv_model = cv.fit(indexed)
-    metrics = [float(m) for m in cv_model.avgMetrics]
+    estimator = Pipeline(stages=[*later, classifier])
+    maps = [{classifier.getParam(k): v for k, v in point.items()} for point in grid]
+
+    def fit_and_score(point: int, fold: int) -> float:
+        fitted = estimator.fit(indexed.where(F.col(fold_col) != fold), maps[point])
+        return float(evaluator.evaluate(fitted.transform(indexed.where(F.col(fold_col) == fold))))
+
+    pairs = [(p, f) for p in range(len(maps)) for f in range(num_folds)]
+    with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
+        scores = list(pool.map(lambda pair: fit_and_score(*pair), pairs))
+    metrics = [sum(scores[p * num_folds:(p + 1) * num_folds]) / num_folds for p in range(len(maps))]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    best_stages = cv_model.bestModel.stages
-    pipeline = PipelineModel(stages=[indexer_model, *best_stages])
+    refit = estimator.fit(indexed, maps[best])
+    pipeline = PipelineModel(stages=[indexer_model, *refit.stages])
     seconds = time.time() - started
     model = FlowModel(algorithm, task, pipeline, _output_classes(classes, dense, task), layout, {"fit_seconds": seconds, "params": grid[best]})
     return TuningResult(model, grid, metrics, best, seconds)

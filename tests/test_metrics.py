@@ -31,7 +31,8 @@ def test_exact_auc_matches_pairs_and_mllib(spark):
 
 def test_binned_auc_close_to_exact(spark):
     rnd = random.Random(2)
-    rows = [(int(rnd.random() < 0.5), rnd.random()) for _ in range(5000)]
+    scores = [rnd.random() for _ in range(5000)]
+    rows = [(int(rnd.random() < s), s) for s in scores]
     df = spark.createDataFrame(rows, "label int, score double")
     exact = metrics.binary_auc(df).first()["auc"]
     binned = metrics.binary_auc_binned(df, num_bins=1000).first()["auc"]
