@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 import flowsentry.plans as plans_pkg
-from flowsentry.plans import monitoring, preparation, storage, training
+from flowsentry.plans import monitoring, preparation, storage, streams, training
 from duck import columns_of, compare
 
 SQL_DIR = Path(plans_pkg.__file__).parent / "sql"
 JOBS = {}
-for module in (monitoring, preparation, storage, training):
+for module in (monitoring, preparation, storage, streams, training):
     for path in SQL_DIR.glob("*.sql"):
         job = getattr(module, path.stem, None)
         if job is not None and job.__module__ == module.__name__:
