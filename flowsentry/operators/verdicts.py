@@ -18,8 +18,17 @@ from flowsentry.vocab import CONVERSATION_COLUMNS
 
 
 def one_per_flow(df: DataFrame, key: str = "flow_id") -> DataFrame:
-    """Keeps one row per key. Rows sharing a key are identical replays, so any one will do."""
-    return df.dropDuplicates([key])
+    """Keeps one row per key. Rows sharing a key are identical replays, so removing
+    repeated whole rows leaves one per key.
+
+    Whole-row de-duplication runs as a hash aggregate (partial on the map
+    side, then shuffled by the row hash); picking a first row per key would
+    sort, because text columns cannot sit in a hash aggregate's buffer. ``key``
+    names the identity the rows share and must be among the columns.
+    """
+    if key not in df.columns:
+        raise ValueError(f"{key!r} is not a column")
+    return df.distinct()
 
 
 def _at(as_of: dt.datetime | str) -> Column:
