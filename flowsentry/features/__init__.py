@@ -182,3 +182,18 @@ def prepare_extended_features(archived: DataFrame, layout: str = "full") -> Data
 def parse_extended_records(records: DataFrame) -> DataFrame:
     """Extended records parsed into text fields and a label, one row per record id."""
     return one_per_flow(parse_extended(records), "msg_id")
+
+
+def with_label(df: DataFrame, source: str = "class", positive: str | None = None, name: str = "label") -> DataFrame:
+    """Turns the class column into an integer ``label`` and drops the source column.
+
+    With ``positive``, the label is 1 where the source equals that value and 0
+    elsewhere. A value that is not an integer gives a null label, which the
+    trainers drop rather than train as normal.
+    """
+    if positive is None:
+        label = F.col(source).try_cast("int")
+    else:
+        label = F.when(F.col(source) == F.lit(positive), F.lit(1)).otherwise(F.lit(0))
+    out = df.withColumn(name, label)
+    return out.drop(source) if source != name else out

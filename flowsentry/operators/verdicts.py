@@ -2,7 +2,7 @@
 
 Rows that share a flow_id are identical replays. Every operator here filters
 first and removes replays last, so the filter reaches the Parquet scan and
-only surviving rows are shuffled on flow_id.
+only surviving rows are shuffled to remove replays.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.classes import attack_name
 from flowsentry.session import small_side
-from flowsentry.vocab import CONVERSATION_COLUMNS
+from flowsentry.vocab import CONVERSATION_COLUMNS, VERDICT_COLUMNS
 
 
 def one_per_flow(df: DataFrame, key: str = "flow_id") -> DataFrame:
@@ -135,3 +135,8 @@ def union_zones(feeds: dict[str, DataFrame], zone_col: str = "zone") -> DataFram
 def watch_flow(feed: DataFrame, flow_id: int) -> DataFrame:
     """The feed narrowed to one flow id (a table or a stream)."""
     return feed.where(F.col("flow_id") == F.lit(flow_id))
+
+
+def scored_columns(df: DataFrame) -> DataFrame:
+    """The stored verdict: id, zone, time, the ten flow fields, confidence and class."""
+    return df.select(*VERDICT_COLUMNS)

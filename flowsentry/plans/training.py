@@ -152,24 +152,16 @@ def tune_forest_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "max_depth int, num_trees int, mean_cv_accuracy double, is_best boolean")
 
 
-def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str | None = None) -> DataFrame:
-    """The offline trainer: five-fold cross-validation of a 100-tree forest, refit on the
-    training part, hold-out evaluation, model saved under root/multiclass/random_forest,
-    and the run appended to a table of training runs."""
-    train, holdout = training_parts(spark, data_dir)
-    train = cached_for_fitting(train)
-    try:
-        result = cross_validate(train, "random_forest", [{"numTrees": 100, "maxDepth": 10}])
-        train_rows = train.count()
-    finally:
-        train.unpersist()
+def training_report(result, holdout: DataFrame, train_rows: int, runs_table: str | None = None) -> DataFrame:
+    """Scores the hold-out rows with the tuned model and returns one row for the run: model,
+    task, row counts, fit time, mean cross-validated metric and hold-out metrics. With
+    ``runs_table``, the row is also appended (with its time) to that table of runs."""
     model = result.model
-    model.save(model_root(spark))
     verdicts = model.score(holdout, keep=["flow_id", "label"])
     summary = metrics.multiclass_metrics(verdicts).select(
-        F.lit("random_forest").alias("model"),
-        F.lit("multiclass").alias("task"),
-        F.lit(train_rows).cast("long").alias("train_rows"),
+        F.lit(model.algorithm).alias("model"),
+        F.lit(model.task).alias("task"),
+        F.lit(int(train_rows)).cast("long").alias("train_rows"),
         F.col("rows").alias("holdout_rows"),
         F.lit(float(result.fit_seconds)).alias("fit_seconds"),
         F.lit(float(result.mean_cv_metric[result.best_index])).alias("mean_cv_accuracy"),
@@ -178,12 +170,27 @@ def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str |
         "weighted_recall",
         "weighted_f1",
     )
-    table = runs_table or f"{shared_dir(spark)}/flowsentry/training_runs"
-    run = summary.withColumn("run_at", F.current_timestamp())
-    run.write.mode("append").parquet(table)
+    if runs_table:
+        summary.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(runs_table)
     return summary
 
 
+def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str | None = None) -> DataFrame:
+    """The offline trainer: five-fold cross-validation of a 100-tree forest, refit on the
+    training part, hold-out evaluation, model saved under root/multiclass/random_forest,
+    and the run appended to a table of training runs."""
+    train, holdout = training_parts(spark, data_dir)
+    train = cached_for_fitting(train)
+    try:
+        result = cross_validate(train, "random_forest", [{"numTrees": 100, "maxDepth": 10}])
+        train_rows = train.count()
+    finally:
+        train.unpersist()
+    result.model.save(model_root(spark))
+    table = runs_table or f"{shared_dir(spark)}/flowsentry/training_runs"
+    return training_report(result, holdout, train_rows, table)
+
+
 def score_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trainer's forest applied to every labelled flow, hold-out and training alike."""
     model, _ = fit_on_training_part(spark, data_dir, "random_forest")

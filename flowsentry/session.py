@@ -54,8 +54,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Reads one Parquet table of a data folder, with its declared schema when it has one
+    (columns bind by name; nothing is inferred from the files)."""
+    from flowsentry.schemas import TABLE_SCHEMAS
+
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(data_dir, name))
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -21,9 +21,8 @@ from pyspark.sql.types import StructType
 from flowsentry.features import scoring_frame
 from flowsentry.functions.parsing import parse_extended
 from flowsentry.models.training import FlowModel
-from flowsentry.operators.verdicts import suspicious_condition, utc_date, watch_flow
+from flowsentry.operators.verdicts import scored_columns, suspicious_condition, utc_date, watch_flow
 from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
-from flowsentry.vocab import VERDICT_COLUMNS
 
 DEDUP_HORIZON = "1 hour"
 
@@ -82,7 +81,7 @@ def score_stream(messages: DataFrame, model: FlowModel, key: str = "msg_id", lay
     """
     prepared = scoring_frame(messages, layout=layout, key=key)
     scored = model.score(prepared, keep=[key, "zone", "ts", "src_addr", "dst_addr", "src_mac", "dst_mac", "src_port", "dst_port", "state", "proto", "src_rate", "dst_rate"])
-    return scored.withColumnRenamed(key, "flow_id").select(*VERDICT_COLUMNS)
+    return scored_columns(scored.withColumnRenamed(key, "flow_id"))
 
 
 def append_stream(
@@ -116,6 +115,13 @@ def start_scoring(messages: DataFrame, model: FlowModel, sink: str, checkpoint:
     return append_stream(verdicts.withColumn("dt", utc_date(F.col("ts"))), sink, checkpoint, ["dt"], trigger)
 
 
+def resume_scoring(messages: DataFrame, model: FlowModel, sink: str, checkpoint: str, trigger: dict | None = None, key: str = "msg_id") -> StreamingQuery:
+    """Restarts the scorer on its checkpoint: it resumes from the saved offsets, re-runs a
+    batch that was planned but not committed, and the sink's commit log keeps that
+    batch's rows from being stored twice."""
+    return start_scoring(messages, model, sink, checkpoint, trigger, key)
+
+
 def archive_raw_flows(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parses extended records (nineteen text fields and a label) and stores them unscored,
     each record once."""
@@ -180,6 +186,7 @@ __all__ = [
     "read_json_lines",
     "read_messages",
     "read_table_stream",
+    "resume_scoring",
     "run_until_caught_up",
     "score_stream",
     "start_scoring",
