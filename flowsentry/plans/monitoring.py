@@ -142,3 +142,25 @@ def newest_flows(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
 def latest_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single newest verdict in the store."""
     return ordering.latest_flow(_verdicts(spark, data_dir))
+
+
+def hot_source_hosts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10080, top: int = 10, min_confidence: float = 0.5) -> DataFrame:
+    """Per registered zone, the source addresses behind the most suspicious flows of the
+    look-back window: alert count, share of the zone's alerts, and rank (ties by address).
+
+    A single host may send a large share of all traffic: the (zone, host) counts
+    aggregate partially before their shuffle, and ranks come from range-partitioned
+    slices, so the hot host and the hot zone never sit whole in one task.
+    """
+    recent = ops.recent_flows(_verdicts(spark, data_dir), as_of, minutes)
+    alerts = ops.one_per_flow(
+        ops.suspicious_flows(ops.monitored_flows(recent, _zones(spark, data_dir)), min_confidence).select("flow_id", "zone", "src_addr", "prediction", "probability")
+    )
+    per_host = alerts.groupBy("zone", "src_addr").agg(F.count(F.lit(1)).alias("alert_count"))
+    per_zone = per_host.groupBy("zone").agg(F.sum("alert_count").alias("_zone_alerts"))
+    ranked = positions(per_host, [F.col("alert_count").desc(), F.col("src_addr").asc()], name="host_rank", group=["zone"])
+    top_hosts = ranked.where(F.col("host_rank") <= top).join(per_zone, "zone")
+    return top_hosts.select(
+        "zone", F.col("host_rank").cast("int").alias("host_rank"), "src_addr", "alert_count",
+        (F.col("alert_count") / F.col("_zone_alerts")).alias("alert_share"),
+    )
