@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsentry import streaming
 from flowsentry.models.training import FlowModel, load_model
-from flowsentry.plans.training import fit_on_training_part
+from flowsentry.plans.training import registered_model
 from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
 from flowsentry.session import model_root, run_dir
 from flowsentry.vocab import VERDICT_COLUMNS
@@ -42,12 +42,10 @@ def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_model(spark: SparkSession, data_dir: str) -> FlowModel:
-    """Fits the scorer's logistic model on the labelled flows, saves it to the registry,
-    and loads it back as the scorer does."""
-    model, _ = fit_on_training_part(spark, data_dir, "logistic_regression")
-    root = model_root(spark)
-    model.save(root)
-    return load_model(spark, root, "multiclass", "logistic_regression")
+    """The scorer's logistic model, loaded from the registry as the scorer does (fitted on
+    the labelled flows and saved there first if the registry lacks it)."""
+    model = registered_model(spark, data_dir)
+    return load_model(spark, model_root(spark), "multiclass", "logistic_regression")
 
 
 def score_flow_stream(spark: SparkSession, data_dir: str, model: FlowModel | None = None, store: str | None = None) -> DataFrame:

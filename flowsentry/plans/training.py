@@ -9,13 +9,15 @@ the id only, so every run and partitioning agree. Each job takes
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry import features
+from flowsentry import __version__, features
 from flowsentry.functions.classes import attack_name
 from flowsentry.models import metrics
 from flowsentry.models.training import (
@@ -30,6 +32,7 @@ from flowsentry.models.training import (
     train_model,
 )
 from flowsentry.operators.aggregates import recent_class_counts
+from flowsentry.operators.verdicts import one_per_flow
 from flowsentry.session import model_root, read_table, shared_dir
 from flowsentry.streaming import score_stream
 
@@ -71,6 +74,37 @@ def fit_on_training_part(spark: SparkSession, data_dir: str, algorithm: str, tas
     return model, holdout
 
 
+def training_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identifies the labelled data a model is trained on: the path, size and modification
+    time of each of its files (read from file metadata, not from the rows)."""
+    files = (
+        read_table(spark, data_dir, "labelled_flows")
+        .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        .distinct()
+        .collect()
+    )
+    text = "|".join(sorted(f"{r[0]},{r[1]},{r[2]}" for r in files))
+    return hashlib.sha256(f"{__version__}|{text}".encode()).hexdigest()
+
+
+def registered_model(spark: SparkSession, data_dir: str, algorithm: str = "logistic_regression") -> FlowModel:
+    """The saved multiclass model of an algorithm, as the scorer uses it: loaded from the
+    registry when it was saved by this function for the same labelled data, otherwise
+    fitted on the training part with the algorithm's default settings and saved there."""
+    fingerprint = training_fingerprint(spark, data_dir)
+    root = model_root(spark)
+    try:
+        saved = load_model(spark, root, "multiclass", algorithm)
+    except AnalysisException:
+        saved = None
+    if saved is not None and saved.info.get("trained_on") == fingerprint:
+        return saved
+    model, _ = fit_on_training_part(spark, data_dir, algorithm)
+    model.info["trained_on"] = fingerprint
+    model.save(root)
+    return model
+
+
 def _holdout_verdicts(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
     model, holdout = fit_on_training_part(spark, data_dir, algorithm)
     return model.score(holdout, keep=["flow_id", "label"])
@@ -186,6 +220,7 @@ def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str |
         train_rows = train.count()
     finally:
         train.unpersist()
+    result.model.info["trained_on"] = training_fingerprint(spark, data_dir)
     result.model.save(model_root(spark))
     table = runs_table or f"{shared_dir(spark)}/flowsentry/training_runs"
     return training_report(result, holdout, train_rows, table)
@@ -202,6 +237,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves the logistic model under root/multiclass/logistic_regression, loads it, and
     scores the hold-out flows with both in one pass: the scores must agree."""
     model, holdout = fit_on_training_part(spark, data_dir, "logistic_regression")
+    model.info["trained_on"] = training_fingerprint(spark, data_dir)
     root = model_root(spark)
     model.save(root)
     loaded = load_model(spark, root, "multiclass", "logistic_regression")
@@ -265,15 +301,15 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_messages_batch(spark: SparkSession, data_dir: str, model: FlowModel | None = None) -> DataFrame:
     """All stored messages scored in one batch with the logistic model, one verdict per
     message id: exactly what the stream scorer stores for them."""
-    model = model or fit_on_training_part(spark, data_dir, "logistic_regression")[0]
-    messages = _messages(spark, data_dir).dropDuplicates(["msg_id"])
+    model = model or registered_model(spark, data_dir)
+    messages = one_per_flow(_messages(spark, data_dir), "msg_id")
     return score_stream(messages, model)
 
 
 def verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages with the per-class probability vector replaced by its largest element."""
-    model, _ = fit_on_training_part(spark, data_dir, "logistic_regression")
-    prepared = features.scoring_frame(_messages(spark, data_dir).dropDuplicates(["msg_id"]))
+    model = registered_model(spark, data_dir)
+    prepared = features.scoring_frame(one_per_flow(_messages(spark, data_dir), "msg_id"))
     scored = model.transform(prepared)
     return scored.select(
         F.col("msg_id").alias("flow_id"),
@@ -286,23 +322,18 @@ def recent_attack_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime
     """End-to-end: fit the logistic model, score raw messages, and count flows of each named
     class over the last seven days. Messages are filtered before scoring, since filters do
     not pass through a fitted pipeline."""
-    model, _ = fit_on_training_part(spark, data_dir, "logistic_regression")
+    model = registered_model(spark, data_dir)
     cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    recent = _messages(spark, data_dir).where(F.col("ts") > cutoff).dropDuplicates(["msg_id"])
+    recent = one_per_flow(_messages(spark, data_dir).where(F.col("ts") > cutoff), "msg_id")
     verdicts = score_stream(recent, model)
     counts = recent_class_counts(verdicts, as_of, minutes)
     return counts.select("prediction", attack_name(F.col("prediction")).alias("attack_name"), "flow_count")
 
 
 def model_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored message scored by each multiclass model; flows scored, attacks flagged and
-    scoring wall time per model (the tree and perceptron drop unseen protocols)."""
-    train, _ = training_parts(spark, data_dir)
-    train = cached_for_fitting(train)
-    try:
-        models = [train_model(train, a) for a in SCORING_MODELS]
-    finally:
-        train.unpersist()
+    """Every stored message scored by each saved multiclass model; flows scored, attacks
+    flagged and scoring wall time per model (the tree and perceptron drop unseen protocols)."""
+    models = [registered_model(spark, data_dir, a) for a in SCORING_MODELS]
     messages = features.prepare_message_features(read_table(spark, data_dir, "flow_messages")).persist()
     rows = []
     try:

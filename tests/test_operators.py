@@ -176,3 +176,16 @@ def test_class_counts_ignore_replays(spark):
     profile = {(r["zone"], r["prediction"]): r["flow_count"] for r in aggregates.zone_attack_profile(frame(spark, rows), zones).collect()}
     assert len(profile) == 20 and all(k in profile for k in pairs)
     assert profile[("z1", 2)] == 2 and profile[("z9", 2)] == 0
+
+
+def test_look_back_prunes_date_partitions(spark, scratch):
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [verdict(i, base + dt.timedelta(hours=7 * i)) for i in range(100)]
+    stored = storage.write_snapshot(frame(spark, rows), f"{scratch}/store")
+    assert stored.count() == 100
+    store = spark.read.parquet(f"{scratch}/store")
+    recent = ops.recent_flows(store, base + dt.timedelta(days=29), minutes=24 * 60)
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan.split("PartitionFilters:")[1].split("]")[0]
+    want = sorted(r[0] for r in rows if r[2] > base + dt.timedelta(days=28))
+    assert sorted(r["flow_id"] for r in recent.collect()) == want
