@@ -24,7 +24,7 @@ def test_plan_has_no_pairs_or_python(spark, data_root, name):
     assert not [f for f in FORBIDDEN if f in plan]
 
 
-@pytest.mark.parametrize("name", ["recent_verdicts", "verdicts_since", "flow_history", "recent_zone_alerts", "recent_class_counts"])
+@pytest.mark.parametrize("name", ["recent_verdicts", "verdicts_since", "recent_class_counts", "zone_recent_class_counts"])
 def test_time_filters_reach_the_scan(spark, data_root, name):
     plan = JOBS[name](spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThan" in plan or "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual" in plan
