@@ -1,0 +1 @@
+"""Classifiers, cross-validation, the model registry, and evaluation metrics."""

@@ -9,11 +9,11 @@ from flowsentry.functions.parsing import cast_measures, fill_missing, parse_flow
 from flowsentry.functions.state import flag_columns, state_flag_columns
 from flowsentry.operators.quarantine import bad_messages
 from flowsentry.operators.verdicts import one_per_flow
-from flowsentry.session import read_table, run_dir
+from flowsentry.session import read_table, run_dir, spread
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_messages").select("msg_id", "zone", "ts", "value")
+    return spread(read_table(spark, data_dir, "flow_messages").select("msg_id", "zone", "ts", "value"))
 
 
 def parse_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def parse_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_flow_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two rates of each parsed message as doubles; unusable text becomes null."""
-    parsed = parse_flows(read_table(spark, data_dir, "flow_messages").select("msg_id", "value"))
+    parsed = parse_flows(spread(read_table(spark, data_dir, "flow_messages").select("msg_id", "value")))
     return cast_measures(parsed).select("msg_id", "src_rate", "dst_rate")
 
 
@@ -46,7 +46,7 @@ def state_flags_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_message_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready rows from raw messages, one per message id."""
-    return features.prepare_message_features(read_table(spark, data_dir, "flow_messages"))
+    return features.prepare_message_features(_messages(spark, data_dir))
 
 
 def prepare_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,10 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine: str
 
 def prepare_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended records typed for training: proto, flags, eleven measures and the label."""
-    archived = features.parse_extended_records(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value"))
+    archived = features.parse_extended_records(spread(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value")))
     return features.prepare_extended_features(archived)
 
 
 def archived_extended_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended records parsed in batch, one per record id (the archive's content)."""
-    return features.parse_extended_records(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value"))
+    return features.parse_extended_records(spread(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value")))

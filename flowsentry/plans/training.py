@@ -33,7 +33,7 @@ from flowsentry.models.training import (
 )
 from flowsentry.operators.aggregates import recent_class_counts
 from flowsentry.operators.verdicts import one_per_flow
-from flowsentry.session import model_root, read_table, shared_dir
+from flowsentry.session import model_root, read_table, shared_dir, spread
 from flowsentry.streaming import score_stream
 
 AS_OF = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
@@ -295,37 +295,40 @@ def binary_detection_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flow_messages").select("msg_id", "zone", "ts", "value")
+    return spread(read_table(spark, data_dir, "flow_messages").select("msg_id", "zone", "ts", "value"))
 
 
 def score_messages_batch(spark: SparkSession, data_dir: str, model: FlowModel | None = None) -> DataFrame:
     """All stored messages scored in one batch with the logistic model, one verdict per
-    message id: exactly what the stream scorer stores for them."""
+    message id: exactly what the stream scorer stores for them.
+
+    Scoring is row by row with no shuffle, and copies of a message get identical
+    verdicts, so replays are removed after scoring: the one shuffle carries the
+    narrow verdict rows rather than raw payloads of up to many kilobytes.
+    """
     model = model or registered_model(spark, data_dir)
-    messages = one_per_flow(_messages(spark, data_dir), "msg_id")
-    return score_stream(messages, model)
+    return one_per_flow(score_stream(_messages(spark, data_dir), model))
 
 
 def verdict_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored messages with the per-class probability vector replaced by its largest element."""
     model = registered_model(spark, data_dir)
-    prepared = features.scoring_frame(one_per_flow(_messages(spark, data_dir), "msg_id"))
-    scored = model.transform(prepared)
-    return scored.select(
+    scored = model.transform(features.scoring_frame(_messages(spark, data_dir)))
+    confident = scored.select(
         F.col("msg_id").alias("flow_id"),
         F.col("prediction"),
         F.array_max(vector_to_array(F.col("probability"))).alias("probability"),
     )
+    return one_per_flow(confident)
 
 
 def recent_attack_summary(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10080) -> DataFrame:
     """End-to-end: fit the logistic model, score raw messages, and count flows of each named
     class over the last seven days. Messages are filtered before scoring, since filters do
-    not pass through a fitted pipeline."""
+    not pass through a fitted pipeline; the count removes replays on its narrow rows."""
     model = registered_model(spark, data_dir)
     cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(minutes)} MINUTES")
-    recent = one_per_flow(_messages(spark, data_dir).where(F.col("ts") > cutoff), "msg_id")
-    verdicts = score_stream(recent, model)
+    verdicts = score_stream(_messages(spark, data_dir).where(F.col("ts") > cutoff), model)
     counts = recent_class_counts(verdicts, as_of, minutes)
     return counts.select("prediction", attack_name(F.col("prediction")).alias("attack_name"), "flow_count")
 
@@ -334,7 +337,7 @@ def model_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored message scored by each saved multiclass model; flows scored, attacks
     flagged and scoring wall time per model (the tree and perceptron drop unseen protocols)."""
     models = [registered_model(spark, data_dir, a) for a in SCORING_MODELS]
-    messages = features.prepare_message_features(read_table(spark, data_dir, "flow_messages")).persist()
+    messages = features.prepare_message_features(_messages(spark, data_dir)).persist()
     rows = []
     try:
         for model in models:
@@ -351,7 +354,7 @@ def model_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_extended_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 100-tree forest on the extended measures, state flags and protocol index of archived
     records; verdicts for the hold-out records (msg_id a multiple of five)."""
-    archived = features.parse_extended_records(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value"))
+    archived = features.parse_extended_records(spread(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value")))
     rows = features.prepare_extended_features(archived).where(F.col("label").isNotNull())
     train = cached_for_fitting(rows.where(F.col("msg_id") % 5 != 0))
     holdout = rows.where(F.col("msg_id") % 5 == 0)

@@ -74,3 +74,17 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when it has fewer partitions.
+
+    A small table stored as one file (one row group) is read by a single task,
+    which then does all of a row-by-row job alone. A large table already has
+    many partitions and is returned unchanged, so no shuffle is added where the
+    scan itself is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

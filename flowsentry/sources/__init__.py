@@ -1,0 +1 @@
+"""Batch sources and sinks: headed CSV readers, capture-to-message conversion, message publishing."""

@@ -22,7 +22,7 @@ from flowsentry.features import scoring_frame
 from flowsentry.functions.parsing import parse_extended
 from flowsentry.models.training import FlowModel
 from flowsentry.operators.verdicts import scored_columns, suspicious_condition, utc_date, watch_flow
-from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
+from flowsentry.schemas import MESSAGE_SCHEMA, VERDICT_SCHEMA
 
 DEDUP_HORIZON = "1 hour"
 
@@ -179,7 +179,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 __all__ = [
-    "EXTENDED_MESSAGE_SCHEMA",
     "append_stream",
     "archive_raw_flows",
     "drop_replays",

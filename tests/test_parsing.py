@@ -147,3 +147,35 @@ def test_quarantine_reasons_match_python(spark, data_root, folder):
             else:
                 want = None
         assert got[msg_id] == want, (msg_id, value)
+
+
+def reference_extended(value):
+    """The nineteen text fields and the label of an extended record as plain Python reads them."""
+    from flowsentry.vocab import EXTENDED_KEYS
+
+    try:
+        obj = json.loads(value) if value is not None else None
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return [None] * 20
+    label = obj.get("label")
+    if isinstance(label, bool) or not isinstance(label, int) or not -(2**31) <= label < 2**31:
+        label = None
+    return [obj.get(k) for k in EXTENDED_KEYS] + [label]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extended_parse_matches_python_json(spark, data_root, folder):
+    from flowsentry.functions.parsing import parse_extended
+    from flowsentry.vocab import EXTENDED_KEYS
+
+    path = f"{data_root}/{folder}/extended_messages.parquet"
+    expected = {}
+    for msg_id, value in zip(*pq.read_table(path, columns=["msg_id", "value"]).to_pydict().values()):
+        expected.setdefault(msg_id, reference_extended(value))
+    rows = parse_extended(spark.read.parquet(path).select("msg_id", "value")).collect()
+    for r in rows:
+        want = expected[r["msg_id"]]
+        assert all(same_field(r[k], w) for k, w in zip(EXTENDED_KEYS, want[:19])), r["msg_id"]
+        assert r["label"] == want[19], r["msg_id"]
