@@ -38,12 +38,16 @@ def read_messages(spark: SparkSession, source: str = "kafka", options: dict | No
     reader = spark.readStream.format(source).options(**(options or {}))
     if source == "kafka":
         raw = reader.load()
+        # A record's id comes from its position: partition in the high bits, offset
+        # (below 2^40) in the low bits; the topic names the zone it was sent from.
+        msg_id = F.shiftleft(F.col("partition").cast("long"), 40) + F.col("offset")
         return raw.select(
-            F.col("value").cast("string").alias("value"),
-            F.col("timestamp").alias("ts"),
-            F.col("topic"),
+            msg_id.alias("msg_id"),
+            F.col("topic").alias("zone"),
             F.col("partition").alias("topic_partition"),
             F.col("offset").alias("topic_offset"),
+            F.col("timestamp").alias("ts"),
+            F.col("value").cast("string").alias("value"),
         )
     reader = reader.schema(schema or MESSAGE_SCHEMA)
     return reader.load(path) if path else reader.load()
