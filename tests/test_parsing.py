@@ -18,7 +18,7 @@ from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
-def reference_fields(value):
+def python_fields(value):
     """The ten wire fields of a message as plain Python reads them."""
     if value is None:
         return [None] * 10
@@ -31,7 +31,7 @@ def reference_fields(value):
     return [obj.get(k) for k in WIRE_KEYS]
 
 
-def reference_rate(text):
+def python_rate(text):
     if text is None:
         return None
     trimmed = text.strip(" \t\n\r\f\v")
@@ -58,7 +58,7 @@ def test_parse_matches_python_json_on_whole_table(spark, data_root, folder):
     path = f"{data_root}/{folder}/flow_messages.parquet"
     expected = {}
     for msg_id, value in zip(*pq.read_table(path, columns=["msg_id", "value"]).to_pydict().values()):
-        expected.setdefault(msg_id, reference_fields(value))
+        expected.setdefault(msg_id, python_fields(value))
     parsed = parse_flows(spark.read.parquet(path).select("msg_id", "value")).collect()
     assert len(parsed) == pq.ParquetFile(path).metadata.num_rows
     mismatches = [r["msg_id"] for r in parsed if not all(same_field(r[f], w) for f, w in zip(FLOW_FIELDS, expected[r["msg_id"]]))]
@@ -72,8 +72,8 @@ def test_rates_match_python_on_whole_table(spark, data_root, folder):
     texts = parse_flows(spark.read.parquet(path).select("msg_id", "value")).select("msg_id", "src_rate", "dst_rate")
     joined = texts.join(rows.select("msg_id", F.col("src_rate").alias("s"), F.col("dst_rate").alias("d")), "msg_id").collect()
     for r in joined:
-        assert r["s"] == reference_rate(r["src_rate"])
-        assert r["d"] == reference_rate(r["dst_rate"])
+        assert r["s"] == python_rate(r["src_rate"])
+        assert r["d"] == python_rate(r["dst_rate"])
 
 
 def test_rate_examples(spark):
@@ -149,7 +149,7 @@ def test_quarantine_reasons_match_python(spark, data_root, folder):
         assert got[msg_id] == want, (msg_id, value)
 
 
-def reference_extended(value):
+def python_extended(value):
     """The nineteen text fields and the label of an extended record as plain Python reads them."""
     from flowsentry.vocab import EXTENDED_KEYS
 
@@ -173,7 +173,7 @@ def test_extended_parse_matches_python_json(spark, data_root, folder):
     path = f"{data_root}/{folder}/extended_messages.parquet"
     expected = {}
     for msg_id, value in zip(*pq.read_table(path, columns=["msg_id", "value"]).to_pydict().values()):
-        expected.setdefault(msg_id, reference_extended(value))
+        expected.setdefault(msg_id, python_extended(value))
     rows = parse_extended(spark.read.parquet(path).select("msg_id", "value")).collect()
     for r in rows:
         want = expected[r["msg_id"]]
