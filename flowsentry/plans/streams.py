@@ -54,7 +54,8 @@ def score_flow_stream(spark: SparkSession, data_dir: str, model: FlowModel | Non
     model = model or scoring_model(spark, data_dir)
     out = run_dir(spark, "scoring")
     sink = store or f"{out}/verdicts"
-    query = streaming.start_scoring(_messages_stream(spark, data_dir), model, sink, f"{out}/checkpoint", trigger=CATCH_UP)
+    cores = spark.sparkContext.defaultParallelism
+    query = streaming.start_scoring(_messages_stream(spark, data_dir), model, sink, f"{out}/checkpoint", trigger=CATCH_UP, partitions=cores)
     _run(query)
     return spark.read.parquet(sink).select(*VERDICT_COLUMNS)
 

@@ -112,18 +112,42 @@ def append_stream(
     return writer.start()
 
 
-def start_scoring(messages: DataFrame, model: FlowModel, sink: str, checkpoint: str, trigger: dict | None = None, key: str = "msg_id") -> StreamingQuery:
+def start_scoring(
+    messages: DataFrame,
+    model: FlowModel,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    key: str = "msg_id",
+    partitions: int | None = None,
+) -> StreamingQuery:
     """The online scorer: replays removed, messages scored, verdicts appended to the
-    date-partitioned store in 10-second micro-batches (by default)."""
-    verdicts = score_stream(drop_replays(messages, key), model, key=key)
+    date-partitioned store in 10-second micro-batches (by default).
+
+    ``partitions`` spreads each micro-batch over that many tasks before scoring,
+    for feeds with fewer partitions than the cluster has cores (a broker source
+    can instead be read with its ``minPartitions`` option).
+    """
+    feed = drop_replays(messages, key)
+    if partitions:
+        feed = feed.repartition(int(partitions))
+    verdicts = score_stream(feed, model, key=key)
     return append_stream(verdicts.withColumn("dt", utc_date(F.col("ts"))), sink, checkpoint, ["dt"], trigger)
 
 
-def resume_scoring(messages: DataFrame, model: FlowModel, sink: str, checkpoint: str, trigger: dict | None = None, key: str = "msg_id") -> StreamingQuery:
+def resume_scoring(
+    messages: DataFrame,
+    model: FlowModel,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    key: str = "msg_id",
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Restarts the scorer on its checkpoint: it resumes from the saved offsets, re-runs a
     batch that was planned but not committed, and the sink's commit log keeps that
     batch's rows from being stored twice."""
-    return start_scoring(messages, model, sink, checkpoint, trigger, key)
+    return start_scoring(messages, model, sink, checkpoint, trigger, key, partitions)
 
 
 def archive_raw_flows(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
