@@ -199,6 +199,13 @@ def train_model(
     return FlowModel(algorithm, task, model, _output_classes(classes, dense, task), layout, {"fit_seconds": time.time() - started})
 
 
+def train_models(train: DataFrame, algorithms: list[str], task: str = "multiclass", parallelism: int = 5) -> list[FlowModel]:
+    """Fits several algorithms on the same (cached) training rows as concurrent Spark
+    jobs; returns the models in the order of ``algorithms``."""
+    with ThreadPoolExecutor(max_workers=max(1, min(int(parallelism), len(algorithms)))) as pool:
+        return list(pool.map(lambda name: train_model(train, name, task), algorithms))
+
+
 @dataclass
 class TuningResult:
     model: FlowModel

@@ -30,6 +30,7 @@ from flowsentry.models.training import (
     cross_validate,
     load_model,
     train_model,
+    train_models,
 )
 from flowsentry.operators.aggregates import recent_class_counts
 from flowsentry.operators.verdicts import one_per_flow
@@ -258,7 +259,7 @@ def compare_models(spark: SparkSession, data_dir: str, algorithms: list[str] | N
     train, holdout = training_parts(spark, data_dir)
     train = cached_for_fitting(train)
     try:
-        models = [train_model(train, a) for a in (algorithms or MULTICLASS_MODELS)]
+        models = train_models(train, algorithms or MULTICLASS_MODELS)
     finally:
         train.unpersist()
     rows = None
@@ -280,17 +281,17 @@ def binary_detection_models(spark: SparkSession, data_dir: str) -> DataFrame:
     train, holdout = training_parts(spark, data_dir)
     train = cached_for_fitting(train)
     root = model_root(spark)
-    results = None
     try:
-        for algorithm in BINARY_MODELS:
-            model = train_model(train, algorithm, task="binary")
-            model.save(root)
-            scored = model.attack_probability(binary_label(holdout), keep=["label"])
-            auc = metrics.binary_auc(scored, label="label", score="attack_probability")
-            row = auc.select(F.lit(algorithm).alias("model"), "auc", "positives", "negatives")
-            results = row if results is None else results.unionByName(row)
+        models = train_models(train, BINARY_MODELS, task="binary")
     finally:
         train.unpersist()
+    results = None
+    for model in models:
+        model.save(root)
+        scored = model.attack_probability(binary_label(holdout), keep=["label"])
+        auc = metrics.binary_auc(scored, label="label", score="attack_probability")
+        row = auc.select(F.lit(model.algorithm).alias("model"), "auc", "positives", "negatives")
+        results = row if results is None else results.unionByName(row)
     return results
 
 
