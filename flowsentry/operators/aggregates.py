@@ -146,3 +146,17 @@ def latest_timeline(df: DataFrame, n: int = 20, bucket_ms: int = 3_600_000, ts_c
     """
     width_us = int(bucket_ms) * 1000
     return fill_bucket_gaps(bucket_counts(df, width_us, ts_col), width_us, last_n=n)
+
+
+def fill_timeline(timeline: DataFrame, bucket_ms: int) -> DataFrame:
+    """Gap-fills a sparse timeline (zone, bucket_start, counts) on read, such as the
+    buckets a stream emits: each zone from its first to its last bucket, empty ones
+    as zeros."""
+    width_us = int(bucket_ms) * 1000
+    counts = timeline.select(
+        "zone",
+        F.floor(F.unix_micros(F.col("bucket_start")) / F.lit(width_us)).cast("long").alias("bucket"),
+        "normal_count",
+        "anomalous_count",
+    )
+    return fill_bucket_gaps(counts, width_us)

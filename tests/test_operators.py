@@ -189,3 +189,14 @@ def test_look_back_prunes_date_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(dt" in plan and "dt#" in plan.split("PartitionFilters:")[1].split("]")[0]
     want = sorted(r[0] for r in rows if r[2] > base + dt.timedelta(days=28))
     assert sorted(r["flow_id"] for r in recent.collect()) == want
+
+
+def test_fill_timeline_on_read_restores_the_dense_timeline(spark):
+    rnd = random.Random(9)
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [verdict(i, base + dt.timedelta(minutes=rnd.randrange(0, 2000)), zone=rnd.choice(["a", "b"]), prediction=rnd.choice([0, 4])) for i in range(120)]
+    df = frame(spark, rows)
+    dense = aggregates.traffic_timeline(df, 3_600_000)
+    sparse = dense.where((F.col("normal_count") + F.col("anomalous_count")) > 0)
+    refilled = aggregates.fill_timeline(sparse, 3_600_000)
+    assert sorted(map(tuple, refilled.collect())) == sorted(map(tuple, dense.collect()))
