@@ -153,11 +153,16 @@ def _tuning_rows(spark: SparkSession, result, param_name: str, mlib_name: str) -
     return spark.createDataFrame(rows, "grid_point int, param_name string, param_value double, mean_cv_accuracy double, is_best boolean")
 
 
+# Grid searches run many small fits; more of them at once overlaps their
+# driver-side work (split finding, job scheduling) with executor work.
+GRID_PARALLELISM = 10
+
+
 def _tune(spark: SparkSession, data_dir: str, algorithm: str, grid: list[dict]):
     train, _ = training_parts(spark, data_dir)
     train = cached_for_fitting(train)
     try:
-        result = cross_validate(train, algorithm, grid)
+        result = cross_validate(train, algorithm, grid, parallelism=GRID_PARALLELISM)
     finally:
         train.unpersist()
     result.model.save(model_root(spark))
