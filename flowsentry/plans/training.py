@@ -59,13 +59,12 @@ def cached_for_fitting(train: DataFrame) -> DataFrame:
     """Training rows spread over at least as many partitions as the cluster has cores,
     then cached: fitting makes many passes, and MLlib works partition by partition,
     so a small table in one file would otherwise be fitted by a single task."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
-    return train.persist()
+    return spread(train).persist()
 
 
 def fit_on_training_part(spark: SparkSession, data_dir: str, algorithm: str, task: str = "multiclass") -> tuple[FlowModel, DataFrame]:
+    """Fits one algorithm with its default settings on the training part; returns the
+    model and the hold-out rows."""
     train, holdout = training_parts(spark, data_dir)
     train = cached_for_fitting(train)
     try:
