@@ -114,3 +114,27 @@ def test_binary_task_collapses_labels(spark):
     out = model.attack_probability(data, keep=["label"]).collect()
     assert all(0.0 <= r["attack_probability"] <= 1.0 for r in out)
     assert {r["prediction"] for r in out} <= {0, 1}
+
+
+def test_inline_feature_table(spark):
+    # Five illustrative rows: protocol, state, class and a numeric value with gaps.
+    rows = [("tcp", "sSE f", 0, 1.0), ("udp", "INT", 1, 2.0), ("tcp", "sS", 0, None), (None, "CON", 0, None), ("udp", "INT", 1, None)]
+    df = spark.createDataFrame(rows, "proto string, state string, class int, num_value double")
+    full = state_flag_columns(df).collect()
+    legacy = state_flag_columns(df, layout="legacy").collect()
+    on_full = [{c for c in FLAG_COLUMNS if r[c]} for r in full]
+    on_legacy = [{c for c in LEGACY_FLAG_COLUMNS if r[c]} for r in legacy]
+    assert on_full == [
+        {"flag_uc_e", "flag_uc_s", "flag_lc_f", "flag_lc_s"},
+        {"flag_uc_n", "flag_uc_t", "flag_uc_i"},
+        {"flag_uc_s", "flag_lc_s"},
+        {"flag_uc_c", "flag_uc_o", "flag_uc_n"},
+        {"flag_uc_n", "flag_uc_t", "flag_uc_i"},
+    ]
+    assert on_legacy == [{"flag_e", "flag_s"}, {"flag_n", "flag_t", "flag_i"}, {"flag_s"}, {"flag_c", "flag_o", "flag_n"}, {"flag_n", "flag_t", "flag_i"}]
+    imputed = [r["num_value"] for r in features.impute_mean(df, ["num_value"]).collect()]
+    assert imputed == [1.0, 2.0, 1.5, 1.5, 1.5]
+    labelled = features.with_label(df, source="class")
+    assert "class" not in labelled.columns and [r["label"] for r in labelled.collect()] == [0, 1, 0, 0, 1]
+    binary = features.with_label(df.withColumn("kind", F.col("proto")), source="kind", positive="udp")
+    assert [r["label"] for r in binary.collect()] == [0, 1, 0, 0, 1]
