@@ -34,3 +34,18 @@ def test_job_matches_reference_sql(spark, data_root, scratch, folder, name):
     assert result.columns == columns_of(data_dir, sql)
     n_got, n_want, only_got, only_want = compare(data_dir, result, sql, scratch)
     assert (n_got, only_got, only_want) == (n_want, 0, 0)
+
+
+@pytest.mark.parametrize("max_rows,max_bytes", [(1000, 10**9), (10**9, 150_000), (2500, 200_000)])
+def test_retention_with_a_tight_budget_matches_sql(spark, data_root, scratch, max_rows, max_bytes):
+    from flowsentry.operators.storage import retain_newest
+    from flowsentry.vocab import VERDICT_COLUMNS
+
+    data_dir = f"{data_root}/sf0.01"
+    sql = (SQL_DIR / "retain_newest_verdicts.sql").read_text()
+    sql = sql.replace("n_rows <= 2000000000", f"n_rows <= {max_rows}").replace("n_bytes <= 2000000000", f"n_bytes <= {max_bytes}")
+    verdicts = spark.read.parquet(f"{data_dir}/verdicts.parquet").select(*VERDICT_COLUMNS)
+    kept = retain_newest(verdicts, max_rows, max_bytes)
+    n_got, n_want, only_got, only_want = compare(data_dir, kept, sql, scratch)
+    assert (n_got, only_got, only_want) == (n_want, 0, 0)
+    assert 0 < n_got < 5600
