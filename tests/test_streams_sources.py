@@ -99,3 +99,14 @@ def test_capture_to_messages_round_trips(spark):
         assert [decoded[k] for k in WIRE_KEYS] == list(line[1:])
     assert " " not in out[1].replace('" ', "").split('"SrcAddr"')[0]
     assert "１０" in out[2]
+
+
+def test_landing_lines_are_kept_exactly(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    # Made-up sensor lines: a JSON line, an empty line, a carriage return inside a line, spaces.
+    with open(f"{scratch}/landing/part-0.txt", "w", encoding="utf-8", newline="") as fh:
+        fh.write('{"SrcAddr":"10.0.0.1"}\n\nb\r c\n  padded  \n')
+    lines = streaming.read_json_lines(spark, f"{scratch}/landing")
+    streaming.run_until_caught_up(streaming.append_stream(lines, f"{scratch}/out", f"{scratch}/ck", trigger={"availableNow": True}))
+    got = sorted(r["value"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == sorted(['{"SrcAddr":"10.0.0.1"}', "", "b\r c", "  padded  "])
