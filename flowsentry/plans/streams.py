@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry import streaming
-from flowsentry.models.training import FlowModel, load_model
+from flowsentry.models.training import FlowModel
 from flowsentry.plans.training import registered_model
 from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
-from flowsentry.session import model_root, run_dir
+from flowsentry.session import run_dir
 from flowsentry.vocab import VERDICT_COLUMNS
 
 CATCH_UP = {"availableNow": True}
@@ -44,8 +44,7 @@ def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_model(spark: SparkSession, data_dir: str) -> FlowModel:
     """The scorer's logistic model, loaded from the registry as the scorer does (fitted on
     the labelled flows and saved there first if the registry lacks it)."""
-    model = registered_model(spark, data_dir)
-    return load_model(spark, model_root(spark), "multiclass", "logistic_regression")
+    return registered_model(spark, data_dir, reload=True)
 
 
 def score_flow_stream(spark: SparkSession, data_dir: str, model: FlowModel | None = None, store: str | None = None) -> DataFrame:

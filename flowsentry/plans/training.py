@@ -87,10 +87,11 @@ def training_fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha256(f"{__version__}|{text}".encode()).hexdigest()
 
 
-def registered_model(spark: SparkSession, data_dir: str, algorithm: str = "logistic_regression") -> FlowModel:
+def registered_model(spark: SparkSession, data_dir: str, algorithm: str = "logistic_regression", reload: bool = False) -> FlowModel:
     """The saved multiclass model of an algorithm, as the scorer uses it: loaded from the
     registry when it was saved by this function for the same labelled data, otherwise
-    fitted on the training part with the algorithm's default settings and saved there."""
+    fitted on the training part with the algorithm's default settings and saved there
+    (and, with ``reload``, read back from the registry as a scorer would)."""
     fingerprint = training_fingerprint(spark, data_dir)
     root = model_root(spark)
     try:
@@ -102,7 +103,7 @@ def registered_model(spark: SparkSession, data_dir: str, algorithm: str = "logis
     model, _ = fit_on_training_part(spark, data_dir, algorithm)
     model.info["trained_on"] = fingerprint
     model.save(root)
-    return model
+    return load_model(spark, root, "multiclass", algorithm) if reload else model
 
 
 def _holdout_verdicts(spark: SparkSession, data_dir: str, algorithm: str) -> DataFrame:
