@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.llm.decontamination import benchmark_leaks
 from flowsentry.llm.embeddings import similar_embeddings
 from flowsentry.llm.language import fit_language_model, identify_language
+from flowsentry.llm.lines import repeated_lines
 from flowsentry.llm.near_duplicates import near_duplicates
 from flowsentry.llm.packing import pack_documents
 from flowsentry.llm.quality import fit_quality_model, score_quality
@@ -114,3 +116,15 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with equal labels that links of cosine 0.93 or more connect; one of each group is kept."""
     found = similar_embeddings(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of documents that repeat a line of an earlier document or of the same one, up to one edit."""
+    found = repeated_lines(_table(spark, data_dir, "documents"), "doc_id", "text")
+    return found.select(F.col("doc").alias("doc_id"), "line_no", F.col("first_doc").alias("first_doc_id"), "first_line_no")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, also with other numbers, names or units."""
+    found = benchmark_leaks(_table(spark, data_dir, "documents"), "doc_id", "text", _table(spark, data_dir, "benchmark"), "item_id", "text")
+    return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "covered", "consistent")
