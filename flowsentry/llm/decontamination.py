@@ -76,7 +76,7 @@ def _window_rows(df: DataFrame, key: str, text: str, sizes: list[int] | None, bi
     With a ``bitmap``, windows that it does not hold are left out. Without ``sizes``, a
     text shorter than a window is one window of its own length.
     """
-    schema = T.StructType([df.schema[key], *(T.StructField(*x) for x in [("window", T.LongType()), ("place", T.IntegerType()), ("size", T.IntegerType()), ("of", T.IntegerType()), ("values", T.ArrayType(T.StringType()))])])
+    schema = T.StructType([T.StructField("owner", df.schema[key].dataType), *(T.StructField(*x) for x in [("window", T.LongType()), ("place", T.IntegerType()), ("size", T.IntegerType()), ("of", T.IntegerType()), ("values", T.ArrayType(T.StringType()))])])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,12 +116,10 @@ def benchmark_leaks(df: DataFrame, key: str, text: str, benchmark: DataFrame, it
     Items of fewer than five words are not looked for. Null and empty texts contain and
     match nothing; rows with null keys are left out; rows with equal keys count as one.
     """
-    items = stored(_window_rows(benchmark.where(F.col(item).isNotNull()), item, item_text, None).withColumnRenamed(item, "item"), "benchmark_leaks")
-    sizes = [r[0] for r in items.select("size").distinct().collect()]
-    if not sizes:
-        sizes = [WINDOW]
+    items = stored(_window_rows(benchmark.where(F.col(item).isNotNull()), item, item_text, None).withColumnRenamed("owner", "item"), "benchmark_leaks")
+    sizes = [r[0] for r in items.select("size").distinct().collect()] or [WINDOW]
     bitmap = df.sparkSession.sparkContext.broadcast(_bitmap(items))
-    hits = _window_rows(df.where(F.col(key).isNotNull()), key, text, sizes, bitmap).select(F.col(key).alias("doc"), "window", F.col("values").alias("found"))
+    hits = _window_rows(df.where(F.col(key).isNotNull()), key, text, sizes, bitmap).select(F.col("owner").alias("doc"), "window", F.col("values").alias("found"))
     pairs = hits.join(items, "window").select("doc", "item", "place", "of", F.arrays_zip("values", "found").alias("slots"))
     leaks = pairs.groupBy("doc", "item").agg(F.count_distinct("place").alias("places"), F.first("of").alias("of"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     counterparts = F.size(F.array_distinct(F.col("slots.values"))) / F.size("slots")

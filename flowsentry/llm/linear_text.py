@@ -79,10 +79,10 @@ def fit_text_classifier(
 ) -> TextClassifier:
     """A classifier fitted in this process; every fifth row only serves the calibration.
 
-    With one label the classifier always predicts it; with none it raises ValueError.
+    With one label the classifier always predicts it; without texts it has no labels.
     """
     if not texts:
-        raise ValueError("there are no labelled texts to learn from")
+        return TextClassifier([], np.zeros((FEATURES, 0)), np.ones(FEATURES), 1.0, lower)
     names = sorted(set(labels))
     target = np.array([names.index(x) for x in labels])
     rows = [_ngram_counts(t, lower) for t in texts]
@@ -117,10 +117,10 @@ def fit_text_classifier(
 
 
 def prediction(model: TextClassifier, text: Column, schema: str) -> Column:
-    """Struct of the likeliest label and its probability; nulls for a null text."""
+    """Struct of the likeliest label and its probability; nulls for a null text or a model without labels."""
     @F.pandas_udf(f"label {schema}, probability double")
     def predict(values: pd.Series) -> pd.DataFrame:
-        best = [(None, None) if v is None else (model.labels[(p := model.probabilities(v)).argmax()], float(p.max())) for v in values]
+        best = [(None, None) if v is None or not model.labels else (model.labels[(p := model.probabilities(v)).argmax()], float(p.max())) for v in values]
         return pd.DataFrame(best, columns=["label", "probability"])
 
     return predict(text)

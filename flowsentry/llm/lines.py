@@ -80,8 +80,10 @@ def without_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
 
     Rows without repeated lines stay as they are, null and empty texts included.
     """
-    columns = df.columns
-    cut = repeated_lines(df, key, text).groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_cut"))
-    joined = df.join(small_side(cut), F.col(key).eqNullSafe(F.col("_doc")), "left")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_cut", i)), "\n")
-    return joined.withColumn(text, F.when(F.col("_cut").isNull(), F.col(text)).otherwise(rest)).where(F.col("_cut").isNull() | (F.trim(text) != "")).select(columns)
+    cut = repeated_lines(df, key, text).groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
+    rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    joined = rows.join(small_side(cut), F.col("key").eqNullSafe(F.col("doc")), "left")
+    lines = F.split(F.col("row")[text], "\n")
+    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("cut", i)), "\n")
+    joined = joined.withColumn("rest", F.when(F.col("cut").isNotNull(), rest)).where("cut is null or trim(rest) <> ''")
+    return joined.withColumn("row", F.when(F.col("cut").isNull(), F.col("row")).otherwise(F.col("row").withField(text, F.col("rest")))).select("row.*")

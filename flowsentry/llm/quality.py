@@ -44,23 +44,27 @@ def score_quality(df: DataFrame, model: TextClassifier, text: str, host: Column,
 
     The document's log-odds move by as much as its path's expected quality differs
     from that of the whole table. Null hosts or paths form a group of their own. A null
-    or empty text has quality 0. Columns that are already called so are replaced; an
+    or empty text has quality 0. A model without labels has no evidence of its own. Columns that are already called so are replaced; an
     empty table gives an empty result.
     """
-    good = model.labels.index(1) if 1 in model.labels else None
+    def own(value: str | None) -> float:
+        if not value or model.labels == [0]:
+            return 0.0
+        return float(model.probabilities(value)[model.labels.index(1)]) if model.labels else 0.5
 
     @F.pandas_udf("double")
     def evidence(values: pd.Series) -> pd.Series:
-        return pd.Series([0.0 if not v or good is None else float(model.probabilities(v)[good]) for v in values], dtype="float64")
+        return pd.Series([own(v) for v in values], dtype="float64")
 
-    df = df.drop("text_quality", "site_quality", "quality")
-    judged = df.withColumns({"_host": F.coalesce(host.cast("string"), F.lit("")), "_path": F.coalesce(path.cast("string"), F.lit("")), "text_quality": F.least(F.greatest(evidence(text), F.lit(LEAST)), F.lit(1 - LEAST))})
-    paths = judged.groupBy("_host", "_path").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("total")).persist()
-    hosts = paths.groupBy("_host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    row = F.struct([c for c in df.columns if c not in ("text_quality", "site_quality", "quality")]).alias("row")
+    bounded = F.least(F.greatest(evidence(text), F.lit(LEAST)), F.lit(1 - LEAST)).alias("text_quality")
+    judged = df.select(row, F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"), bounded)
+    paths = judged.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("total")).persist()
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     n, total = paths.agg(F.sum("n"), F.sum("total")).first()
     overall = F.lit(total / n if n else 0.5)
-    hosts = hosts.select("_host", _shrunk(hosts, overall).alias("host_quality"))
-    expected = paths.join(hosts, "_host").select("_host", "_path", _shrunk(paths, F.col("host_quality")).alias("site_quality"))
+    hosts = hosts.select("host", _shrunk(hosts, overall).alias("host_quality"))
+    expected = paths.join(hosts, "host").select("host", "path", _shrunk(paths, F.col("host_quality")).alias("site_quality"))
     odds = _logit(F.col("text_quality")) + _logit(F.col("site_quality")) - _logit(overall)
-    scored = judged.join(small_side(expected), ["_host", "_path"]).drop("_host", "_path")
-    return scored.withColumn("quality", F.when(F.length(text) > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0))
+    quality = F.when(F.length(F.col("row")[text]) > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0).alias("quality")
+    return judged.join(small_side(expected), ["host", "path"]).select("row.*", "text_quality", "site_quality", quality)

@@ -18,14 +18,3 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
-
-def free_name(df: DataFrame, *names: str) -> list[str]:
-    """Column names that ``df`` does not use yet, made from ``names``."""
-    taken = {c.lower() for c in df.columns}
-    out = []
-    for name in names:
-        while name.lower() in taken:
-            name = f"_{name}"
-        taken.add(name.lower())
-        out.append(name)
-    return out

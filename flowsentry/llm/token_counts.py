@@ -63,5 +63,5 @@ def count_tokens(
     missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
     # Two runs at the same time may both have added a text.
     counts = _cached(df, cache).where(F.col("tokenizer_digest") == version).groupBy("text_digest").agg(F.max("n_tokens").alias("n_tokens"))
-    digested = df.drop("n_tokens").withColumn("text_digest", F.sha2(content, 256))
-    return digested.join(counts, "text_digest").drop("text_digest")
+    rows = df.select(F.struct([c for c in df.columns if c != "n_tokens"]).alias("row"), F.sha2(content, 256).alias("text_digest"))
+    return rows.join(counts, "text_digest").select("row.*", "n_tokens")
