@@ -80,7 +80,7 @@ def split_column(flow_id: str = "flow_id", holdout_mod: int = 5) -> F.Column:
 
 def fold_column(flow_id: str = "flow_id", holdout_mod: int = 5, folds: int = 5) -> F.Column:
     """The cross-validation fold of a training row: (id div holdout_mod) mod folds; null for hold-out."""
-    return F.when(F.col(flow_id) % holdout_mod != 0, (F.floor(F.col(flow_id) / holdout_mod) % folds).cast("int"))
+    return F.when(F.col(flow_id) % holdout_mod != 0, F.expr(f"cast(`{flow_id}` div {holdout_mod} % {folds} as int)"))
 
 
 def split_holdout_keyed(df: DataFrame, key: str = "flow_id", holdout_mod: int = 5, folds: int = 5) -> DataFrame:

@@ -10,15 +10,28 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from flowsentry.schemas import EXTENDED_SCHEMA, WIRE_SCHEMA
 from flowsentry.vocab import EXTENDED_KEYS, FLOW_FIELDS, RATE_FIELDS, TEXT_FIELDS, WIRE_KEYS
 
+# What every JSON parser accepts: double quotes only, and numbers in digits.
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A decimal or exponent number, once surrounding white space is trimmed.
 _NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
+def one_json_object(value: Column, schema: StructType) -> Column:
+    """The JSON object that ``value`` holds, by ``schema``; null unless it is exactly one valid object.
+
+    Parsed as the only element of an array, so that text after the object, which a plain
+    parse ignores, makes the value invalid.
+    """
+    array = F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(schema), _STRICT_JSON)
+    return F.when(value.rlike(r"^\s*\{") & (F.size(array) == 1), F.element_at(array, 1))
+
+
 def parse_flows(messages: DataFrame, value_col: str = "value", keep: Iterable[str] | None = None) -> DataFrame:
     """Parses each message's JSON into the ten wire fields, as text.
 
@@ -29,7 +42,7 @@ def parse_flows(messages: DataFrame, value_col: str = "value", keep: Iterable[st
     are passed through (or only ``keep``, when given).
     """
     passed = [c for c in messages.columns if c != value_col] if keep is None else list(keep)
-    parsed = F.from_json(F.col(value_col), WIRE_SCHEMA)
+    parsed = one_json_object(F.col(value_col), WIRE_SCHEMA)
     return messages.select(
         *passed, *[parsed.getField(key).alias(name) for key, name in zip(WIRE_KEYS, FLOW_FIELDS)]
     )
@@ -76,7 +89,7 @@ def message_problem(value: Column) -> Column:
     invalid JSON, or JSON that is not an object; 'no_known_keys' for an object
     without any wire key (keys are case-sensitive).
     """
-    keys = F.json_object_keys(value)
+    keys = F.when(one_json_object(value, WIRE_SCHEMA).isNotNull(), F.json_object_keys(value))
     known = F.exists(keys, lambda k: k.isin(*WIRE_KEYS))
     return (
         F.when(value.isNull(), F.lit("null_value"))
@@ -92,5 +105,5 @@ def parse_extended(records: DataFrame, value_col: str = "value") -> DataFrame:
     missing key or an invalid record give null.
     """
     passed = [c for c in records.columns if c != value_col]
-    parsed = F.from_json(F.col(value_col), EXTENDED_SCHEMA)
+    parsed = one_json_object(F.col(value_col), EXTENDED_SCHEMA)
     return records.select(*passed, *[parsed.getField(k).alias(k) for k in EXTENDED_KEYS], parsed.getField("label").alias("label"))

@@ -96,7 +96,9 @@ def fill_bucket_gaps(counts: DataFrame, width_us: int, chunk: int = FILL_CHUNK,
             "chunk"
         ),
     )
-    joined = chunks.join(maps, ["zone", "chunk"], "left")
+    # Chunks are few small rows that grow a thousandfold; a fixed number of partitions keeps them apart.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = chunks.repartition(tasks, "zone", "chunk").join(maps, ["zone", "chunk"], "left")
     first = F.greatest(F.col("lo"), F.col("chunk") * F.lit(chunk))
     last = F.least(F.col("hi"), F.col("chunk") * F.lit(chunk) + F.lit(chunk - 1))
     dense = joined.select("zone", "hi", "filled", F.explode(F.sequence(first, last)).alias("bucket"))

@@ -41,9 +41,9 @@ def utc_date(ts: Column) -> Column:
 
 
 def _with_partition_bound(df: DataFrame, bound: Column) -> DataFrame:
-    """Adds a filter on the date partition column ``dt`` when the store has one."""
+    """Filters on the date partition column ``dt`` when the store has one, and then drops it."""
     if "dt" in df.columns:
-        return df.where(F.col("dt") >= utc_date(bound))
+        return df.where(F.col("dt") >= utc_date(bound)).drop("dt")
     return df
 
 

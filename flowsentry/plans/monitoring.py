@@ -29,6 +29,11 @@ def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "verdicts").select(*VERDICT_COLUMNS)
 
 
+def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict store as it lies, with its date partitions, for jobs that look back over a few days."""
+    return read_table(spark, data_dir, "verdicts")
+
+
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zones")
 
@@ -53,12 +58,12 @@ def suspicious_verdicts(spark: SparkSession, data_dir: str, min_confidence: floa
 
 def recent_verdicts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10) -> DataFrame:
     """Verdicts of the last ``minutes`` before ``as_of`` (strict), one per flow."""
-    return ops.one_per_flow(ops.recent_flows(_verdicts(spark, data_dir), as_of, minutes))
+    return ops.one_per_flow(ops.recent_flows(_store(spark, data_dir), as_of, minutes))
 
 
 def verdicts_since(spark: SparkSession, data_dir: str, mark: dt.datetime = HIGH_WATER_MARK) -> DataFrame:
     """Incremental read: verdicts strictly after the high-water mark, one per flow."""
-    return ops.one_per_flow(ops.flows_since(_verdicts(spark, data_dir), "ts", mark))
+    return ops.one_per_flow(ops.flows_since(_store(spark, data_dir), "ts", mark))
 
 
 def zone_conversation_table(spark: SparkSession, data_dir: str, zone: str = DASHBOARD_ZONE) -> DataFrame:
@@ -85,7 +90,7 @@ def monitored_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_zone_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, hours: int = 4, min_confidence: float = 0.5) -> DataFrame:
     """Recent suspicious flows in registered zones, newest first per zone, with class names."""
-    recent = ops.recent_flows(_verdicts(spark, data_dir), as_of, minutes=hours * 60)
+    recent = ops.recent_flows(_store(spark, data_dir), as_of, minutes=hours * 60)
     alerts = ops.one_per_flow(ops.suspicious_flows(ops.monitored_flows(recent, _zones(spark, data_dir)), min_confidence))
     ranked = positions(alerts, [F.col("ts").desc(), F.col("flow_id").desc()], name="alert_rank", group=["zone"])
     return ranked.select(
@@ -96,17 +101,17 @@ def recent_zone_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 
 def recent_class_counts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10) -> DataFrame:
     """Flows per predicted class over the look-back window (strict cut-off)."""
-    return aggregates.recent_class_counts(_verdicts(spark, data_dir), as_of, minutes)
+    return aggregates.recent_class_counts(_store(spark, data_dir), as_of, minutes)
 
 
 def recent_class_counts_inclusive(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10) -> DataFrame:
     """Flows per predicted class over the look-back window, a flow on the cut-off included."""
-    return aggregates.recent_class_counts(_verdicts(spark, data_dir), as_of, minutes, inclusive=True)
+    return aggregates.recent_class_counts(_store(spark, data_dir), as_of, minutes, inclusive=True)
 
 
 def zone_recent_class_counts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, minutes: int = 10080) -> DataFrame:
     """Per registered zone, flows of each named class over the last seven days."""
-    return aggregates.zone_recent_class_counts(_verdicts(spark, data_dir), _zones(spark, data_dir), as_of, minutes)
+    return aggregates.zone_recent_class_counts(_store(spark, data_dir), _zones(spark, data_dir), as_of, minutes)
 
 
 def zone_attack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +136,12 @@ def latest_timeline_buckets(spark: SparkSession, data_dir: str, n: int = 20) ->
 
 def flow_history(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, hours: int = 4) -> DataFrame:
     """The last four hours of verdicts, oldest first."""
-    return ordering.flow_history(_verdicts(spark, data_dir), as_of, hours)
+    return ordering.flow_history(_store(spark, data_dir), as_of, hours)
 
 
 def newest_flows(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, hours: int = 4, limit: int = 50) -> DataFrame:
     """The newest fifty verdicts of the last four hours, newest first."""
-    return ordering.newest_flows(_verdicts(spark, data_dir), as_of, hours, limit)
+    return ordering.newest_flows(_store(spark, data_dir), as_of, hours, limit)
 
 
 def latest_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,7 @@ def hot_source_hosts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
     aggregate partially before their shuffle, and ranks come from range-partitioned
     slices, so the hot host and the hot zone never sit whole in one task.
     """
-    recent = ops.recent_flows(_verdicts(spark, data_dir), as_of, minutes)
+    recent = ops.recent_flows(_store(spark, data_dir), as_of, minutes)
     alerts = ops.one_per_flow(
         ops.suspicious_flows(ops.monitored_flows(recent, _zones(spark, data_dir)), min_confidence).select("flow_id", "zone", "src_addr", "prediction", "probability")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flowsentry import streaming
 from flowsentry.models.training import FlowModel
+from flowsentry.operators import verdicts as ops
 from flowsentry.plans.training import registered_model
 from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
 from flowsentry.session import run_dir
@@ -56,7 +57,7 @@ def score_flow_stream(spark: SparkSession, data_dir: str, model: FlowModel | Non
     cores = spark.sparkContext.defaultParallelism
     query = streaming.start_scoring(_messages_stream(spark, data_dir), model, sink, f"{out}/checkpoint", trigger=CATCH_UP, partitions=cores)
     _run(query)
-    return spark.read.parquet(sink).select(*VERDICT_COLUMNS)
+    return spark.read.schema(VERDICT_SCHEMA).parquet(sink).select(*VERDICT_COLUMNS)
 
 
 def archive_extended_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def archive_extended_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "archive")
     records = streaming.read_table_stream(spark, data_dir, "extended_messages", EXTENDED_MESSAGE_SCHEMA)
     _run(streaming.archive_raw_flows(records.select("msg_id", "ts", "value"), f"{out}/table", f"{out}/checkpoint", trigger=CATCH_UP))
-    return spark.read.parquet(f"{out}/table")
+    return spark.read.parquet(f"{out}/table").drop("dt")
 
 
 def _verdict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,23 +106,22 @@ def stream_attack_profile(spark: SparkSession, data_dir: str, trigger: dict | No
         .start()
     )
     _run(query)
-    last = query.lastProgress["batchId"] if query.lastProgress else 0
     snapshots = spark.read.parquet(f"{out}/snapshots")
-    newest = snapshots.where(F.col("batch") == F.lit(int(last)))
+    newest = snapshots.where(F.col("batch") == F.lit(snapshots.agg(F.max("batch")).first()[0]))
     return newest.select("zone", "prediction", F.col("flow_count").cast("long"))
 
 
 def stream_suspicious_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored feed narrowed to suspicious flows and appended to an alert table, each flow once."""
     out = run_dir(spark, "alerts")
-    alerts = streaming.stream_suspicious(_verdict_stream(spark, data_dir))
-    _run(streaming.append_stream(alerts, f"{out}/table", f"{out}/checkpoint", trigger=CATCH_UP))
-    return spark.read.parquet(f"{out}/table")
+    alerts = ops.suspicious_flows(_verdict_stream(spark, data_dir))
+    _run(streaming.store_once(alerts, f"{out}/table", f"{out}/checkpoint", "flow_id", trigger=CATCH_UP))
+    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{out}/table").drop("dt")
 
 
 def watch_flow(spark: SparkSession, data_dir: str, flow_id: int) -> DataFrame:
     """Follows the verdict feed for one flow id and stores its verdict once when it appears."""
     out = run_dir(spark, "watch")
-    watched = streaming.stream_watch(_verdict_stream(spark, data_dir), flow_id)
-    _run(streaming.append_stream(watched, f"{out}/table", f"{out}/checkpoint", trigger=CATCH_UP))
-    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{out}/table")
+    watched = ops.watch_flow(_verdict_stream(spark, data_dir), flow_id)
+    _run(streaming.store_once(watched, f"{out}/table", f"{out}/checkpoint", "flow_id", trigger=CATCH_UP))
+    return spark.read.schema(VERDICT_SCHEMA).parquet(f"{out}/table").drop("dt")

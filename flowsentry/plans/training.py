@@ -153,9 +153,8 @@ def _tuning_rows(spark: SparkSession, result, param_name: str, mlib_name: str) -
     return spark.createDataFrame(rows, "grid_point int, param_name string, param_value double, mean_cv_accuracy double, is_best boolean")
 
 
-# Grid searches run many small fits; more of them at once overlaps their
-# driver-side work (split finding, job scheduling) with executor work.
-GRID_PARALLELISM = 10
+# Fits of a grid search that run at the same time.
+GRID_PARALLELISM = 4
 
 
 def _tune(spark: SparkSession, data_dir: str, algorithm: str, grid: list[dict]):
@@ -165,7 +164,8 @@ def _tune(spark: SparkSession, data_dir: str, algorithm: str, grid: list[dict]):
         result = cross_validate(train, algorithm, grid, parallelism=GRID_PARALLELISM)
     finally:
         train.unpersist()
-    result.model.save(model_root(spark))
+    # Under its own name: scoring jobs use the model with default settings unless told otherwise.
+    result.model.save(model_root(spark), f"{algorithm}_tuned")
     return result
 
 
@@ -346,6 +346,7 @@ def model_detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = features.prepare_message_features(_messages(spark, data_dir)).persist()
     rows = []
     try:
+        messages.count()  # fills the cache, so that no model's time includes the parsing
         for model in models:
             started = time.time()
             counted = model.score(messages, keep=["msg_id"]).agg(

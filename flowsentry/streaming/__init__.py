@@ -2,17 +2,19 @@
 
 Sources and sinks are passed in (format and options), so the same code runs
 on a message broker or on a landing folder. Every sink has a checkpoint, so
-a restart resumes from saved offsets; file sinks commit each micro-batch
-once, so a replayed batch stores nothing twice.
+a restart resumes from saved offsets.
 
-Replays are removed with a processing-time horizon: each record is stamped
-with its micro-batch time and de-duplicated within ``dedup_horizon`` of
-arrival. State stays bounded, and a record whose event time is late is
-never dropped for it.
+A replayed record has the id and time of the first one. Stores of single
+records therefore look new rows up among those that they already hold for the
+same days, and add only what is missing: however late a replay arrives, and
+whether a batch runs once or again after a failure, each record is stored once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,11 +23,9 @@ from pyspark.sql.types import StructType
 from flowsentry.features import scoring_frame
 from flowsentry.functions.parsing import parse_extended
 from flowsentry.models.training import FlowModel
-from flowsentry.operators.verdicts import scored_columns, suspicious_condition, utc_date, watch_flow
+from flowsentry.operators.verdicts import scored_columns, utc_date
 from flowsentry.schemas import MESSAGE_SCHEMA, VERDICT_SCHEMA
 
-DEDUP_HORIZON = "1 hour"
-
 
 def read_messages(spark: SparkSession, source: str = "kafka", options: dict | None = None, schema: StructType | None = None, path: str | None = None) -> DataFrame:
     """Subscribes to a message feed.
@@ -71,10 +71,38 @@ def read_json_lines(spark: SparkSession, landing: str, max_files: int | None = N
     return lines.select(F.col("value"), F.col("_metadata.file_modification_time").alias("ts"))
 
 
-def drop_replays(stream: DataFrame, key: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Keeps the first copy of each key seen within ``horizon`` of processing time."""
-    stamped = stream.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", horizon)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("_arrival")
+def deliver_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Hands each micro-batch and its number to ``write``, for stores without a streaming sink.
+
+    A batch is handed over again after a failure, so ``write`` must bear repeats.
+    """
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def store_once(stream: DataFrame, path: str, checkpoint: str, key: str, trigger: dict | None = None) -> StreamingQuery:
+    """Appends to a table partitioned by date (``dt``, from ``ts``) the rows whose ``key`` it does not hold yet.
+
+    Rows with equal keys are copies with the same ``ts``. Only the dates that a batch
+    touches are read, and of them only the keys.
+    """
+    spark, schema = stream.sparkSession, stream.withColumn("dt", utc_date(F.col("ts"))).schema
+
+    def add(batch: DataFrame, _: int) -> None:
+        batch = batch.withColumn("dt", utc_date(F.col("ts"))).distinct().persist()
+        try:
+            first, last = batch.agg(F.min("dt"), F.max("dt")).first()
+            try:
+                stored = spark.read.schema(schema).parquet(path).where(F.col("dt").between(F.lit(first), F.lit(last)))
+                batch = batch.join(stored.select("dt", key), ["dt", key], "left_anti")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+            batch.select(schema.names).write.mode("append").partitionBy("dt").parquet(path)
+        finally:
+            batch.unpersist()
+
+    return deliver_batches(stream, add, checkpoint, trigger)
 
 
 def score_stream(messages: DataFrame, model: FlowModel, key: str = "msg_id", layout: str = "full") -> DataFrame:
@@ -121,18 +149,16 @@ def start_scoring(
     key: str = "msg_id",
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """The online scorer: replays removed, messages scored, verdicts appended to the
-    date-partitioned store in 10-second micro-batches (by default).
+    """The online scorer: messages scored, and verdicts added once to the date-partitioned
+    store in 10-second micro-batches (by default).
 
     ``partitions`` spreads each micro-batch over that many tasks before scoring,
     for feeds with fewer partitions than the cluster has cores (a broker source
-    can instead be read with its ``minPartitions`` option).
+    can instead be read with its ``minPartitions`` option). Replays are removed from
+    the scored rows, which are much narrower than the messages.
     """
-    feed = drop_replays(messages, key)
-    if partitions:
-        feed = feed.repartition(int(partitions))
-    verdicts = score_stream(feed, model, key=key)
-    return append_stream(verdicts.withColumn("dt", utc_date(F.col("ts"))), sink, checkpoint, ["dt"], trigger)
+    feed = messages.repartition(int(partitions)) if partitions else messages
+    return store_once(score_stream(feed, model, key=key), sink, checkpoint, "flow_id", trigger)
 
 
 def resume_scoring(
@@ -145,16 +171,15 @@ def resume_scoring(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Restarts the scorer on its checkpoint: it resumes from the saved offsets, re-runs a
-    batch that was planned but not committed, and the sink's commit log keeps that
-    batch's rows from being stored twice."""
+    batch that was planned but not committed, and adds only those of the batch's rows
+    that the store lacks."""
     return start_scoring(messages, model, sink, checkpoint, trigger, key, partitions)
 
 
 def archive_raw_flows(records: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parses extended records (nineteen text fields and a label) and stores them unscored,
     each record once."""
-    parsed = parse_extended(drop_replays(records, "msg_id"))
-    return append_stream(parsed, sink, checkpoint, None, trigger)
+    return store_once(parse_extended(records), sink, checkpoint, "msg_id", trigger)
 
 
 def tail_scored(spark: SparkSession, store: str, schema: StructType = VERDICT_SCHEMA) -> DataFrame:
@@ -182,20 +207,14 @@ def stream_traffic_timeline(verdicts: DataFrame, bucket: str = "1 hour", latenes
     )
 
 
-def stream_attack_profile(verdicts: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Running distinct-flow totals per zone and class, never reset: at most zones x 10 keys."""
-    flows = drop_replays(verdicts.select("flow_id", "zone", "prediction"), "flow_id", horizon)
-    return flows.groupBy("zone", "prediction").agg(F.count(F.lit(1)).alias("flow_count"))
-
-
-def stream_suspicious(verdicts: DataFrame, min_confidence: float = 0.5, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """The scored feed narrowed to suspicious flows, each stored once."""
-    return drop_replays(verdicts.where(suspicious_condition(min_confidence)), "flow_id", horizon)
-
+def stream_attack_profile(verdicts: DataFrame) -> DataFrame:
+    """Running distinct-flow totals per zone and class, never reset: at most zones x 10 rows.
 
-def stream_watch(verdicts: DataFrame, flow_id: int, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """The verdict feed narrowed to one flow id, emitted once when it appears."""
-    return drop_replays(watch_flow(verdicts, flow_id), "flow_id", horizon)
+    The state remembers every flow id, so that a replay never counts again; long feeds
+    need the RocksDB state store, which keeps it on disk.
+    """
+    flows = verdicts.select("flow_id", "zone", "prediction").dropDuplicates(["flow_id"])
+    return flows.groupBy("zone", "prediction").agg(F.count(F.lit(1)).alias("flow_count"))
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -209,7 +228,7 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 __all__ = [
     "append_stream",
     "archive_raw_flows",
-    "drop_replays",
+    "deliver_batches",
     "read_json_lines",
     "read_messages",
     "read_table_stream",
@@ -217,9 +236,8 @@ __all__ = [
     "run_until_caught_up",
     "score_stream",
     "start_scoring",
+    "store_once",
     "stream_attack_profile",
-    "stream_suspicious",
     "stream_traffic_timeline",
-    "stream_watch",
     "tail_scored",
 ]

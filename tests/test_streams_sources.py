@@ -53,10 +53,11 @@ def test_stream_timeline_never_exceeds_batch(spark, data_root, scratch):
     feed = spark.readStream.schema(VERDICT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/v/*")
     counts = streaming.stream_traffic_timeline(feed, "1 hour", "3 hours")
     streaming.run_until_caught_up(streaming.append_stream(counts, f"{scratch}/out", f"{scratch}/ck", trigger={"availableNow": True}))
-    streamed = {(r["zone"], r["bucket_start"]): (r["normal_count"], r["anomalous_count"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    streamed = {(r["zone"], r["bucket_start"]): (r["normal_count"], r["anomalous_count"]) for r in rows}
     batch = {(r["zone"], r["bucket_start"]): (r["normal_count"], r["anomalous_count"]) for r in aggregates.traffic_timeline(verdicts, 3_600_000).collect()}
     assert streamed
-    assert len(streamed) == len(set(streamed))
+    assert len(rows) == len(streamed)
     for key, (n, a) in streamed.items():
         assert n <= batch[key][0] and a <= batch[key][1]
 
