@@ -14,20 +14,30 @@ from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-# Words remembered in one Python worker: about 200 MB.
-MEMORY_WORDS = 2**20
+# Words remembered in one Python worker: about 100 MB.
+MEMORY_WORDS = 2**19
 # How byte-level vocabularies of this kind split a text before they join bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Memory(dict):
-    """Values of ``compute`` by word; starts anew when it holds MEMORY_WORDS words."""
+    """Values of ``compute`` by word; starts anew when it holds MEMORY_WORDS words.
+
+    A Python worker serves one stage after another. It keeps one memory at a time: the
+    first new word of another one empties it.
+    """
+
+    in_use: dict | None = None
 
     def __init__(self, compute: Callable):
         super().__init__()
         self.compute = compute
 
     def __missing__(self, word):
+        if Memory.in_use is not self:
+            if Memory.in_use is not None:
+                Memory.in_use.clear()
+            Memory.in_use = self
         if len(self) >= MEMORY_WORDS:
             self.clear()
         value = self[word] = self.compute(word)

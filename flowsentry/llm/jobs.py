@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm.decontamination import benchmark_leaks
 from flowsentry.llm.embeddings import similar_embeddings
 from flowsentry.llm.language import fit_language_model, identify_language
+from flowsentry.llm.linear_text import few_labels
 from flowsentry.llm.lines import repeated_lines
 from flowsentry.llm.near_duplicates import near_duplicates
 from flowsentry.llm.packing import pack_documents
@@ -85,7 +86,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with their quality: hosts are the sources, and paths the language sections of a source."""
-    labelled = documents.join(labels.select("doc_id", F.col("quality").alias("good")), "doc_id")
+    labelled = documents.join(few_labels(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"), "doc_id")
     model = fit_quality_model(labelled, "doc_id", "text", "good")
     return score_quality(documents, model, "text", F.col("source"), F.col("lang"))
 
@@ -100,8 +101,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, learned from the labels of the four fifths that are not held out."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = _share("doc_id", 5) == 0
-    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(documents.where(~held_out).join(labels, "doc_id"), "doc_id", "text", "toxic", documents)
+    labels = few_labels(_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out), "doc_id")
+    model = fit_toxicity_model(documents.join(labels, "doc_id"), "doc_id", "text", "toxic", documents)
     scored = documents.withColumn("score", toxicity(documents, model, "text"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = 2**14
+# Labels that training looks at.
+LABELS = 50_000
 
 
 def _ngram_counts(text: str, lower: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +54,15 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(-1, keepdims=True)
 
 
+def few_labels(labels: DataFrame, key: str, rows: int = LABELS) -> DataFrame:
+    """About ``rows`` rows of ``labels`` at most, by a hash of ``key``, marked for broadcast.
+
+    Joined with documents, they bring the labelled texts together without moving any others.
+    """
+    share = min(1.0, rows / max(labels.count(), 1))
+    return F.broadcast(labels.where(F.pmod(F.xxhash64(F.lit("labels"), key), F.lit(2**30)) / 2**30 < share))
+
+
 def labelled_sample(df: DataFrame, label: str, key: str, per_label: int) -> tuple[list, dict]:
     """At most about ``per_label`` rows of each non-null label, chosen by a hash of ``key``.
 

@@ -82,7 +82,7 @@ def without_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """
     cut = repeated_lines(df, key, text).groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = rows.join(small_side(cut), F.col("key").eqNullSafe(F.col("doc")), "left")
+    joined = rows.join(cut, F.col("key").eqNullSafe(F.col("doc")), "left")
     lines = F.split(F.col("row")[text], "\n")
     rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("cut", i)), "\n")
     joined = joined.withColumn("rest", F.when(F.col("cut").isNotNull(), rest)).where("cut is null or trim(rest) <> ''")
