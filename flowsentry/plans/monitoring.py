@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.classes import anomaly_flag, attack_name
 from flowsentry.functions.ranking import positions
-from flowsentry.operators import aggregates, ordering
+from flowsentry.operators import aggregates, investigation, ordering
 from flowsentry.operators import verdicts as ops
 from flowsentry.session import read_table
 from flowsentry.vocab import VERDICT_COLUMNS
@@ -169,3 +169,13 @@ def hot_source_hosts(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS
         "zone", F.col("host_rank").cast("int").alias("host_rank"), "src_addr", "alert_count",
         (F.col("alert_count") / F.col("_zone_alerts")).alias("alert_share"),
     )
+
+
+def attack_incidents(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """The analyst's case list: attacks of one kind by one source host without a long pause."""
+    return investigation.attack_incidents(_verdicts(spark, data_dir), pause_minutes)
+
+
+def conversation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each two hosts of a zone talked, in which direction, when, and how much of it was an attack."""
+    return investigation.conversation_statistics(_verdicts(spark, data_dir))

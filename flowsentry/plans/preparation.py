@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry import features
+from flowsentry.features.drift import feature_drift
 from flowsentry.functions.parsing import cast_measures, fill_missing, parse_flows
 from flowsentry.functions.state import flag_columns, state_flag_columns
+from flowsentry.operators.feeds import feed_health
 from flowsentry.operators.quarantine import bad_messages
 from flowsentry.operators.verdicts import one_per_flow
 from flowsentry.session import read_table, run_dir, spread
@@ -73,3 +75,16 @@ def prepare_extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_extended_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended records parsed in batch, one per record id (the archive's content)."""
     return features.parse_extended_records(spread(read_table(spark, data_dir, "extended_messages").select("msg_id", "ts", "value")))
+
+
+def feed_health_report(spark: SparkSession, data_dir: str, late_seconds: int = 60) -> DataFrame:
+    """Daily health of each zone's feed, to notice a failing sensor and to set the lateness allowance."""
+    return feed_health(spread(read_table(spark, data_dir, "flow_messages")), late_seconds)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each zone's live features are from the training flows, to see when models no longer fit a feed."""
+    # Parsed once: the comparison reads the live rows several times.
+    path = f"{run_dir(spark, 'feature_drift')}/live"
+    prepare_message_features(spark, data_dir).write.parquet(path)
+    return feature_drift(spark.read.parquet(path), prepare_training_flows(spark, data_dir))
