@@ -26,15 +26,14 @@ def per_class_metrics(df: DataFrame, label: str = "label", prediction: str = "pr
     """Support, predicted count, hits, precision, recall and F1 for every class that occurs
     as a label or a prediction."""
     pairs = confusion_counts(df, label, prediction)
-    support = pairs.groupBy(F.col("label").alias("label_class")).agg(F.sum("flow_count").alias("support"))
-    predicted = pairs.groupBy(F.col("prediction").alias("label_class")).agg(F.sum("flow_count").alias("predicted"))
-    hits = pairs.where(F.col("label") == F.col("prediction")).select(
-        F.col("label").alias("label_class"), F.col("flow_count").alias("hits")
-    )
-    classes = support.join(predicted, "label_class", "full_outer").join(hits, "label_class", "left")
-    n = F.coalesce(F.col("support"), F.lit(0)).cast("long")
-    m = F.coalesce(F.col("predicted"), F.lit(0)).cast("long")
-    tp = F.coalesce(F.col("hits"), F.lit(0)).cast("long")
+    # Each pair counts for its label's class and for its prediction's, in one pass.
+    count, none = F.col("flow_count"), F.lit(0).cast("long")
+    hit = F.when(F.col("label") == F.col("prediction"), count).otherwise(none)
+    as_label = F.struct(F.col("label").alias("label_class"), count.alias("support"), none.alias("predicted"), hit.alias("hits"))
+    as_prediction = F.struct(F.col("prediction").alias("label_class"), none.alias("support"), count.alias("predicted"), none.alias("hits"))
+    sides = pairs.select(F.inline(F.array(as_label, as_prediction)))
+    classes = sides.groupBy("label_class").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "hits")])
+    n, m, tp = F.col("support"), F.col("predicted"), F.col("hits")
     return classes.select(
         F.col("label_class").cast("int").alias("label_class"),
         attack_name(F.col("label_class")).alias("attack_name"),

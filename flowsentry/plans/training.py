@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import time
 
 from pyspark.ml.functions import vector_to_array
@@ -34,7 +35,9 @@ from flowsentry.models.training import (
 )
 from flowsentry.operators.aggregates import recent_class_counts
 from flowsentry.operators.verdicts import one_per_flow
-from flowsentry.session import model_root, read_table, shared_dir, spread
+from flowsentry.schemas import LABELLED_EXPORT_SCHEMA
+from flowsentry.session import model_root, read_table, run_dir, shared_dir, spread
+from flowsentry.sources.files import read_labelled_csv
 from flowsentry.streaming import score_stream
 
 AS_OF = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
@@ -49,7 +52,11 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Prepared labelled rows split into (training rows with their fold, hold-out rows)."""
-    prepared = features.prepare_training_flows(_labelled(spark, data_dir)).withColumn("fold", features.fold_column())
+    return split_parts(_labelled(spark, data_dir))
+
+
+def split_parts(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    prepared = features.prepare_training_flows(labelled).withColumn("fold", features.fold_column())
     train = prepared.where(F.col("flow_id") % 5 != 0)
     holdout = prepared.where(F.col("flow_id") % 5 == 0).drop("fold")
     return train, holdout
@@ -210,6 +217,8 @@ def training_report(result, holdout: DataFrame, train_rows: int, runs_table: str
         "weighted_recall",
         "weighted_f1",
     )
+    # Evaluated once: the logged row is the returned one.
+    summary = holdout.sparkSession.createDataFrame([summary.first()], summary.schema)
     if runs_table:
         summary.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(runs_table)
     return summary
@@ -219,17 +228,79 @@ def train_flow_classifier(spark: SparkSession, data_dir: str, runs_table: str |
     """The offline trainer: five-fold cross-validation of a 100-tree forest, refit on the
     training part, hold-out evaluation, model saved under root/multiclass/random_forest,
     and the run appended to a table of training runs."""
-    train, holdout = training_parts(spark, data_dir)
+    fingerprint = training_fingerprint(spark, data_dir)
+    return _train_forest(_labelled(spark, data_dir), {"trained_on": fingerprint}, "random_forest", runs_table)[1]
+
+
+def _train_forest(labelled: DataFrame, info: dict, name: str, runs_table: str | None) -> tuple[FlowModel, DataFrame]:
+    """Tunes, evaluates, saves and logs a forest; returns it and its report."""
+    spark = labelled.sparkSession
+    train, holdout = split_parts(labelled)
     train = cached_for_fitting(train)
     try:
         result = cross_validate(train, "random_forest", [{"numTrees": 100, "maxDepth": 10}])
         train_rows = train.count()
     finally:
         train.unpersist()
-    result.model.info["trained_on"] = training_fingerprint(spark, data_dir)
-    result.model.save(model_root(spark))
+    result.model.info |= info
+    result.model.save(model_root(spark), name)
     table = runs_table or f"{shared_dir(spark)}/flowsentry/training_runs"
-    return training_report(result, holdout, train_rows, table)
+    return result.model, training_report(result, holdout, train_rows, table)
+
+
+def train_from_csv(spark: SparkSession, folder: str, runs_table: str | None = None) -> DataFrame:
+    """The offline trainer on a folder of exported CSV files, whose last column is the class.
+
+    The forest is saved as ``random_forest_csv``. Returns every labelled flow as exported,
+    with its class, whether it was held out, and the forest's verdict.
+    """
+    exported = features.with_label(read_labelled_csv(spark, folder, LABELLED_EXPORT_SCHEMA)).where(F.col("label").isNotNull())
+    # Parsed once: training and scoring read the rows many times.
+    path = f"{run_dir(spark, 'exported_flows')}/labelled"
+    exported.write.parquet(path)
+    labelled = spark.read.schema(exported.schema).parquet(path)
+    model, _ = _train_forest(labelled, {"trained_on": folder}, "random_forest_csv", runs_table)
+    as_exported = F.struct("state", "proto", "src_rate", "dst_rate").alias("exported")
+    scored = model.score(features.prepare_flows(labelled.select("*", as_exported)), keep=["flow_id", "exported", "label"])
+    return scored.select("flow_id", "exported.*", "label", (F.col("flow_id") % 5 == 0).alias("is_holdout"), "prediction", "probability")
+
+
+REPORTED_SIZES = [10, 20, 30, 100]
+
+
+def report_training_run(spark: SparkSession, data_dir: str, sizes: list[int] | None = None, log: str | None = None) -> DataFrame:
+    """Tunes the forest's size for classes and for attack versus normal, and reports every grid point.
+
+    The best point of each task is refit, saved as ``random_forest_tuned`` and evaluated on
+    the hold-out. The report is appended to ``log`` with the fit time and the best model's
+    parameters.
+    """
+    train, holdout = training_parts(spark, data_dir)
+    train = cached_for_fitting(train)
+    holdout_rows, rows = holdout.count(), []
+    grid = [{"maxDepth": 10, "numTrees": n} for n in sizes or REPORTED_SIZES]
+    scores = ["auc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"]
+    try:
+        train_rows = train.count()
+        for task, metric in (("multiclass", "accuracy"), ("binary", "areaUnderROC")):
+            result = cross_validate(train, "random_forest", grid, task, parallelism=GRID_PARALLELISM)
+            result.model.save(model_root(spark), "random_forest_tuned")
+            if task == "binary":
+                found = metrics.binary_auc(result.model.attack_probability(binary_label(holdout), ["label"]), score="attack_probability").first().asDict()
+            else:
+                found = metrics.multiclass_metrics(result.model.score(holdout, ["label"])).first().asDict()
+            classifier = result.model.pipeline.stages[-1]
+            parameters = json.dumps({p.name: v for p, v in classifier.extractParamMap().items()}, default=str)
+            for i, point in enumerate(grid):
+                best = i == result.best_index
+                held_out = [found.get(s) if best else None for s in scores]
+                rows.append((task, i, point["maxDepth"], point["numTrees"], metric, result.mean_cv_metric[i], best, train_rows, holdout_rows, *held_out, result.fit_seconds, parameters if best else None))
+    finally:
+        train.unpersist()
+    columns = "task string, grid_point int, max_depth int, num_trees int, metric_name string, mean_cv_metric double, is_best boolean, train_rows long, holdout_rows long"
+    report = spark.createDataFrame(rows, f"{columns}, {', '.join(f'{s} double' for s in scores)}, fit_seconds double, parameters string")
+    report.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(log or f"{shared_dir(spark)}/flowsentry/training_reports")
+    return report.drop("fit_seconds", "parameters")
 
 
 def score_labelled_flows(spark: SparkSession, data_dir: str) -> DataFrame:

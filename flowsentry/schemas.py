@@ -39,6 +39,9 @@ LABELLED_SCHEMA = T.StructType(
     + [T.StructField("label", T.IntegerType(), True)]
 )
 
+# Exported training flows: the class comes last, as text.
+LABELLED_EXPORT_SCHEMA = T.StructType([*LABELLED_SCHEMA.fields[:-1], T.StructField("class", T.StringType(), True)])
+
 # A replay capture: the ten wire fields as text, in wire order.
 CAPTURE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FLOW_FIELDS])
 

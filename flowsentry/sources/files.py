@@ -13,6 +13,10 @@ from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 def read_labelled_csv(spark: SparkSession, path: str, schema: StructType = LABELLED_SCHEMA, null_value: str | None = None) -> DataFrame:
     """Reads a folder of headed CSV files with a declared schema, never inferred.
 
+    Cells may stand in double quotes, with inner quotes doubled, and may then hold commas
+    and line breaks. A file with such cells is read by one task, so large exports should
+    be folders of many files.
+
     Columns bind by position, whatever the header says. Empty cells, short
     rows and cells that are not numbers of the declared type read as null;
     a bad cell never fails the job or drops its row. With ``null_value``,
@@ -25,6 +29,8 @@ def read_labelled_csv(spark: SparkSession, path: str, schema: StructType = LABEL
         .option("header", True)
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -25,6 +25,7 @@ from flowsentry.functions.parsing import parse_extended
 from flowsentry.models.training import FlowModel
 from flowsentry.operators.verdicts import scored_columns, utc_date
 from flowsentry.schemas import MESSAGE_SCHEMA, VERDICT_SCHEMA
+from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 
 
 def read_messages(spark: SparkSession, source: str = "kafka", options: dict | None = None, schema: StructType | None = None, path: str | None = None) -> DataFrame:
@@ -116,6 +117,23 @@ def score_stream(messages: DataFrame, model: FlowModel, key: str = "msg_id", lay
     return scored_columns(scored.withColumnRenamed(key, "flow_id"))
 
 
+def verdict_documents(verdicts: DataFrame) -> DataFrame:
+    """Verdicts under the field names of the dashboard's document store."""
+    names = dict(zip(FLOW_FIELDS, WIRE_KEYS)) | {"state": "state"}
+    fields = [F.col(c).alias(names[c]) for c in ("src_addr", "dst_addr", "src_mac", "dst_mac", "state", "src_port", "dst_port", "proto", "src_rate", "dst_rate")]
+    return verdicts.select("flow_id", "zone", F.col("ts").alias("timestamp"), *fields, "prediction", "probability")
+
+
+def deliver_verdicts(messages: DataFrame, model: FlowModel, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The online scorer for an external document store: each micro-batch of verdicts goes to ``write``.
+
+    A batch holds each flow once. ``write`` must put documents by ``flow_id``, since a batch
+    comes again after a failure and a message may be repeated in a later batch.
+    """
+    documents = verdict_documents(score_stream(messages, model))
+    return deliver_batches(documents, lambda batch, number: write(batch.distinct(), number), checkpoint, trigger)
+
+
 def append_stream(
     stream: DataFrame,
     path: str,
@@ -229,6 +247,7 @@ __all__ = [
     "append_stream",
     "archive_raw_flows",
     "deliver_batches",
+    "deliver_verdicts",
     "read_json_lines",
     "read_messages",
     "read_table_stream",
@@ -240,4 +259,5 @@ __all__ = [
     "stream_attack_profile",
     "stream_traffic_timeline",
     "tail_scored",
+    "verdict_documents",
 ]
