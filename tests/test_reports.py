@@ -7,7 +7,8 @@ import numpy as np
 from flowsentry.features import numeric_features
 from flowsentry.operators import feeds
 from flowsentry.operators.investigation import attack_incidents
-from flowsentry.plans import preparation
+from flowsentry.plans import preparation, training
+from flowsentry.sources.files import read_labelled_csv
 
 START = dt.datetime(2024, 3, 1, 23, 0, tzinfo=dt.timezone.utc)
 
@@ -63,3 +64,26 @@ def test_an_incident_ends_with_a_pause_of_more_than_half_an_hour(spark):
     df = spark.createDataFrame(rows, "flow_id long, zone string, src_addr string, dst_addr string, prediction int, ts timestamp")
     found = sorted((r.flow_count, r.target_count) for r in attack_incidents(df.union(df)).collect())
     assert found == [(1, 1), (2, 1), (2, 1)]
+
+
+def test_training_report_has_every_point_and_one_best_for_each_task(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    rows = training.report_training_run(spark, folder, sizes=[2, 5], log=f"{scratch}/log").collect()
+    assert [(r.task, r.grid_point, r.num_trees) for r in rows] == [("multiclass", 0, 2), ("multiclass", 1, 5), ("binary", 0, 2), ("binary", 1, 5)]
+    for task in ("multiclass", "binary"):
+        points = [r for r in rows if r.task == task]
+        best = max(points, key=lambda r: (r.mean_cv_metric, -r.grid_point))
+        assert [r for r in points if r.is_best] == [best]
+        assert (best.auc is not None, best.accuracy is not None) == (task == "binary", task == "multiclass")
+        assert best.accuracy is None or abs(best.accuracy - best.weighted_recall) < 1e-9
+    labelled = spark.read.parquet(f"{folder}/labelled_flows.parquet").where("label is not null")
+    assert {(r.train_rows, r.holdout_rows) for r in rows} == {(labelled.where("flow_id % 5 <> 0").count(), labelled.where("flow_id % 5 = 0").count())}
+    logged = spark.read.parquet(f"{scratch}/log")
+    assert logged.count() == 4 and logged.where("is_best and parameters like '%numTrees%'").count() == 2
+
+
+def test_quoted_csv_cells_may_hold_quotes_commas_and_line_breaks(spark, tmp_path):
+    # Made-up export line.
+    (tmp_path / "a.csv").write_text('id,a\n1,"s""E, x\ny"\n2,\n')
+    rows = read_labelled_csv(spark, str(tmp_path), "id long, a string").collect()
+    assert sorted(map(tuple, rows)) == [(1, 's"E, x\ny'), (2, None)]
