@@ -26,11 +26,11 @@ def feature_drift(live: DataFrame, training: DataFrame) -> DataFrame:
     features = numeric_features()
     rows = live.groupBy("zone").agg(F.count(F.lit(1)).alias("live_rows"))
     training_rows = training.count()
-    # One row that lists the zones: there are as many as there are monitored networks.
-    zones = F.broadcast(rows.agg(F.collect_set("zone").alias("zones")))
+    # There are as many zones as monitored networks.
+    zones = F.array(*[F.lit(r["zone"]) for r in rows.collect()]).cast("array<string>")
 
     def beside(live_counts: DataFrame, training_counts: DataFrame, keys: list[str]) -> DataFrame:
-        per_zone = training_counts.join(zones).select(F.explode("zones").alias("zone"), *keys, F.lit(0).cast("long").alias("live"), "training")
+        per_zone = training_counts.select(F.explode(zones).alias("zone"), *keys, F.lit(0).cast("long").alias("live"), "training")
         both = live_counts.select("zone", *keys, "live", F.lit(0).cast("long").alias("training")).unionByName(per_zone)
         return both.groupBy("zone", *keys).agg(F.sum("live").alias("live"), F.sum("training").alias("training"))
 
@@ -38,7 +38,7 @@ def feature_drift(live: DataFrame, training: DataFrame) -> DataFrame:
         live.groupBy("zone", "proto").agg(F.count(F.lit(1)).alias("live")), training.groupBy("proto").agg(F.count(F.lit(1)).alias("training")), ["proto"]
     )
     apart = F.abs(F.col("live") / F.col("live_rows") - F.col("training") / F.lit(training_rows))
-    moved = protocols.join(F.broadcast(rows), "zone").groupBy("zone", "live_rows").agg((F.sum(apart) / 2).alias("drift"))
+    moved = protocols.join(rows, "zone").groupBy("zone", "live_rows").agg((F.sum(apart) / 2).alias("drift"))
 
     values = beside(_value_counts(live, ["zone"], features, "live"), _value_counts(training, [], features, "training"), ["feature", "value"])
     # Zones and features follow each other in the order, and each pair holds all rows of both sides once.
@@ -46,6 +46,6 @@ def feature_drift(live: DataFrame, training: DataFrame) -> DataFrame:
     starts = totals.groupBy("zone", "feature").agg(F.min("before_live").alias("start_live"), F.min("before_training").alias("start_training"), F.sum("live").alias("live_rows"))
     share = {side: F.col(f"before_{side}") - F.col(f"start_{side}") + F.col(side) for side in ("live", "training")}
     gap = F.abs(share["live"] / F.col("live_rows") - share["training"] / F.lit(training_rows))
-    shifted = totals.join(F.broadcast(starts), ["zone", "feature"]).groupBy("zone", "feature", "live_rows").agg(F.max(gap).alias("drift"))
+    shifted = totals.join(starts, ["zone", "feature"]).groupBy("zone", "feature", "live_rows").agg(F.max(gap).alias("drift"))
     every = shifted.unionByName(moved.withColumn("feature", F.lit("proto")))
     return every.select("zone", "feature", "live_rows", F.lit(training_rows).cast("long").alias("training_rows"), "drift")
