@@ -3,8 +3,9 @@
 One model learns what toxic texts write, the other what ordinary texts write. As in
 Kneser-Ney smoothing, an expression counts by the number of different texts it occurs
 in, known expressions give up a fixed discount, and that mass goes to counts that both
-classes share, taken from the whole corpus. What is rare thus gets nearly the same
-probability from both. A word that neither class knows is read as the longest start of
+classes share. These come from a table of every expression in the whole corpus, which
+Spark builds and keeps distributed; only its rows for known expressions enter the model.
+What is rare thus gets nearly the same probability from both classes. A word that neither class knows is read as the longest start of
 it that they know, so unseen forms of a known word are recognised. A text is judged by
 its length-normalised log-likelihood ratio, over the whole text and over its most toxic
 passage.
@@ -29,7 +30,8 @@ SAMPLE_PER_LABEL = 4000
 SYMBOL_BITS = 6
 # Characters of a word that the models tell apart.
 DEPTH = 10
-TABLE_BITS = 21
+# Texts whose expressions a task counts at once.
+BLOCK_TEXTS = 1000
 DISCOUNT = 1.0
 # Texts of the sample in which an expression must occur to be known.
 KNOWN = 8
@@ -48,7 +50,7 @@ SYMBOLS = _symbol_table()
 
 
 def _word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots of all starts of the text's words, the whole words included, and where each word's last one is."""
+    """Codes of all starts of the text's words, the whole words included, and where each word's last one is."""
     s = SYMBOLS[np.frombuffer(text.lower().encode("utf-8", "replace") + b" ", np.uint8)].astype(np.uint64)
     at = np.arange(len(s))
     ends = s == 0
@@ -62,55 +64,56 @@ def _word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
     keep = (since <= DEPTH) & ~(ends & (since == 1))
     code, since = code[keep], since[keep]
     code &= (np.uint64(1) << (np.uint64(SYMBOL_BITS) * since.astype(np.uint64))) - np.uint64(1)
-    slots = (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
     final = np.flatnonzero(np.concatenate([since[1:] == 1, [True]])) if len(since) else since
-    return slots.astype(np.int64), final
+    return code.astype(np.int64), final
 
 
-def _texts_with(texts: list[str]) -> np.ndarray:
-    """For each slot, the number of texts that contain its expression."""
-    counts = np.zeros(2**TABLE_BITS, np.float32)
-    for text in texts:
-        counts[np.unique(_word_starts(text)[0])] += 1
-    return counts
+def _texts_with(texts: list[str]) -> pd.Series:
+    """For each expression that occurs, the number of texts that contain it."""
+    codes = [np.unique(_word_starts(text)[0]) for text in texts]
+    found, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
+    return pd.Series(counts, index=found)
 
 
-def shared_counts(df: DataFrame, text: str) -> np.ndarray:
-    """For each slot, the share of all texts of ``df`` that contain its expression."""
+def shared_counts(df: DataFrame, text: str) -> DataFrame:
+    """Each ``expression`` of the column and the number of ``texts`` that contain it; expression -1 counts all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, texts = np.zeros(2**TABLE_BITS, np.float32), 0
         for batch in batches:
-            values = [v for v in batch.column(0).to_pylist() if v]
-            counts += _texts_with(values)
-            texts += len(values)
-        slots = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *slots]), pa.array([texts, *counts[slots].astype(np.int64)])], names=["slot", "texts"])
+            for at in range(0, len(batch), BLOCK_TEXTS):
+                texts = [v for v in batch.column(0).slice(at, BLOCK_TEXTS).to_pylist() if v]
+                found = _texts_with(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([-1, *found.index]), pa.array([len(texts), *found])], names=["expression", "texts"])
 
-    rows = df.select(text).mapInArrow(count, "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
-    slots, texts = rows["slot"].to_numpy(), rows["texts"].to_numpy()
-    counts = np.zeros(2**TABLE_BITS, np.float32)
-    counts[slots[slots >= 0]] = texts[slots >= 0]
-    return counts / max(texts[slots < 0].sum(), 1)
+    return df.select(text).mapInArrow(count, "expression long, texts long").groupBy("expression").agg(F.sum("texts").alias("texts"))
+
+
+def _shares_of(expressions: pd.Index, shared: DataFrame) -> np.ndarray:
+    """For each of these expressions, the share of all texts that contain it."""
+    wanted = shared.sparkSession.createDataFrame(pa.table({"expression": pa.array([-1, *expressions], pa.int64())}))
+    rows = shared.join(F.broadcast(wanted), "expression").toArrow()
+    texts = pd.Series(rows["texts"].to_numpy(), index=rows["expression"].to_numpy())
+    return texts.reindex(expressions, fill_value=0).to_numpy() / max(texts.get(-1, 0), 1)
 
 
 @dataclass
 class ToxicityModel:
-    ratios: np.ndarray  # slot: log-likelihood ratio of a known expression, else NaN
+    known: pd.Index  # expressions
+    ratios: np.ndarray  # their log-likelihood ratios, and a last NaN for all others
     weights: np.ndarray
 
     def evidence(self, text: str) -> np.ndarray:
         """Mean log-likelihood ratio of the text's words, of its most toxic passage, and of its most toxic different words."""
-        slots, final = _word_starts(text)
-        if not len(slots):
+        codes, final = _word_starts(text)
+        if not len(codes):
             return np.array([0, 0, 0, 1.0])
-        ratio = self.ratios[slots]
+        ratio = self.ratios[self.known.get_indexer(codes)]
         longest = np.maximum.accumulate(np.where(np.isnan(ratio), 0, np.arange(len(ratio))))
         first = np.concatenate([[0], final[:-1] + 1])
         words = np.where(longest[final] >= first, np.nan_to_num(ratio[longest[final]]), 0)
         total = np.cumsum(np.concatenate([[0], words]))
         width = min(PASSAGE_WORDS, len(words))
-        worst = np.sort(words[np.unique(slots[final], return_index=True)[1]])[-WORST_WORDS:]
+        worst = np.sort(words[np.unique(codes[final], return_index=True)[1]])[-WORST_WORDS:]
         return np.array([10 * total[-1] / len(words), (total[width:] - total[:-width]).max() / PASSAGE_WORDS, worst.sum() / WORST_WORDS, 1.0])
 
     def score(self, text: str | None) -> float:
@@ -126,15 +129,16 @@ def fit_toxicity_model(df: DataFrame, key: str, text: str, label: str, corpus: D
     """
     sample, totals = labelled_sample(df.where(F.length(text) > 0).select(key, text, label), label, key, per_label)
     rows = [(r[1], int(r[2])) for r in sample]
-    shared = shared_counts(corpus, text)
-    known, shares = 0, []
-    for c in (0, 1):
-        texts = [t for i, (t, y) in enumerate(rows) if y == c and i % 4]
-        counts = _texts_with(texts)
-        known = known + counts
-        given_up = np.minimum(counts, DISCOUNT).sum() / max(counts.sum(), 1)
-        shares.append(np.maximum(counts - DISCOUNT, 0) / max(len(texts), 1) + (given_up + 1 / max(len(texts), 1)) * shared + 1e-9)
-    model = ToxicityModel(np.where(known >= KNOWN, np.log(shares[1] / shares[0]), np.nan).astype(np.float32), np.zeros(4))
+    texts = [[t for i, (t, y) in enumerate(rows) if y == c and i % 4] for c in (0, 1)]
+    counts = [_texts_with(t) for t in texts]
+    both = counts[0].add(counts[1], fill_value=0)
+    known = both.index[both >= KNOWN]
+    shared, shares = _shares_of(known, shared_counts(corpus, text)), []
+    for c, n in zip(counts, map(len, texts), strict=True):
+        given_up = np.minimum(c, DISCOUNT).sum() / max(c.sum(), 1)
+        own = np.maximum(c.reindex(known, fill_value=0).to_numpy() - DISCOUNT, 0) / max(n, 1)
+        shares.append(own + (given_up + 1 / max(n, 1)) * shared + 1e-9)
+    model = ToxicityModel(known, np.append(np.log(shares[1] / shares[0]), np.nan), np.zeros(4))
     held = [r for i, r in enumerate(rows) if not i % 4]
     if held:
         x, y = np.array([model.evidence(t) for t, _ in held]), np.array([y for _, y in held])

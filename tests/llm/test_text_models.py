@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.llm.language import fit_language_model, identify_language
 from flowsentry.llm.quality import fit_quality_model, score_quality
-from flowsentry.llm.toxicity import fit_toxicity_model, toxicity
+from flowsentry.llm.toxicity import fit_toxicity_model, shared_counts, toxicity
 
 # Made-up languages and insults for the tests.
 WORDS = {"aa": "lamo tari seno kuva rilo mena".split(), "bb": "grunz schta zwolk pfrand krolz".split()}
@@ -75,6 +76,18 @@ def test_toxicity_is_recognised_on_held_out_rows(spark):
     assert scores[1000] >= 0.5
 
 
+def test_shared_counts_hold_every_expression_of_the_corpus(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(words, k=30)) for _ in range(200)]
+    df = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string").repartition(5)
+    # A word and each of its starts is an expression; a whole word differs from an equal start.
+    starts = Counter(x for t in texts for x in {w[:n] for w in (v + "." for v in t.split()) for n in range(1, len(w) + 1)})
+    found = {r.expression: r.texts for r in shared_counts(df, "text").collect()}
+    assert found.pop(-1) == 200
+    assert sorted(found.values()) == sorted(starts.values())
+
+
 def test_toxicity_without_rows(spark):
     df = spark.createDataFrame([], "id long, text string, toxic int")
     assert df.select(toxicity(df, fit_toxicity_model(df, "id", "text", "toxic", df), "text")).count() == 0
