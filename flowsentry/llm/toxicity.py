@@ -83,7 +83,7 @@ def shared_counts(df: DataFrame, text: str) -> DataFrame:
             for at in range(0, len(batch), BLOCK_TEXTS):
                 texts = [v for v in batch.column(0).slice(at, BLOCK_TEXTS).to_pylist() if v]
                 found = _texts_with(texts)
-                yield pa.RecordBatch.from_arrays([pa.array([-1, *found.index]), pa.array([len(texts), *found])], names=["expression", "texts"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(found.index, -1)), pa.array(np.append(found, len(texts)))], names=["expression", "texts"])
 
     return df.select(text).mapInArrow(count, "expression long, texts long").groupBy("expression").agg(F.sum("texts").alias("texts"))
 
