@@ -3,7 +3,9 @@
 Both sides are turned into templates: numbers, units and names become typed
 placeholders. Templates are cut into windows of eight words, and documents are joined
 with benchmark items on equal windows. What fills the placeholders must then fit: each
-value of the question stands for one value in the document throughout.
+value of the question stands for one value throughout an occurrence of it. A document
+may hold a question several times with different values, so each occurrence is judged
+by itself.
 """
 
 from __future__ import annotations
@@ -108,20 +110,37 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _occurrences() -> str:
+    """The possible occurrences of an item that an equal window belongs to.
+
+    Windows of one occurrence have the same shift between their places in the document and
+    in the item, or nearly so if words were put in or left out. Bands of shifts overlap by half
+    and are no wider than the item is long, so that no band mixes copies that follow each
+    other. The whole document is one more, for an item whose parts lie far apart.
+    """
+    band = "greatest((of + size - 1) div 2, 1)"
+    return f"""array(struct('document' as kind, 0L as shift),
+                     struct('exact' as kind, cast(at - place as long) as shift),
+                     struct('band' as kind, floor((at - place) / {band}) as shift),
+                     struct('band' as kind, floor((at - place) / {band}) - 1 as shift))"""
+
+
 def benchmark_leaks(df: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains: ``doc``, ``item``, ``covered`` and ``consistent``.
 
-    ``covered`` is the share of the item's windows that the document has, and
-    ``consistent`` the share of its numbers, names and units with one counterpart there.
+    ``covered`` is the share of the item's windows that an occurrence in the document has,
+    and ``consistent`` the share of its numbers, names and units with one counterpart there;
+    both are those of the occurrence that covers most.
     Items of fewer than five words are not looked for. Null and empty texts contain and
     match nothing; rows with null keys are left out; rows with equal keys count as one.
     """
     items = stored(_window_rows(benchmark.where(F.col(item).isNotNull()), item, item_text, None).withColumnRenamed("owner", "item"), "benchmark_leaks")
     sizes = [r[0] for r in items.select("size").distinct().collect()] or [WINDOW]
     bitmap = df.sparkSession.sparkContext.broadcast(_bitmap(items))
-    hits = _window_rows(df.where(F.col(key).isNotNull()), key, text, sizes, bitmap).select(F.col("owner").alias("doc"), "window", F.col("values").alias("found"))
-    pairs = hits.join(items, "window").select("doc", "item", "place", "of", F.arrays_zip("values", "found").alias("slots"))
-    leaks = pairs.groupBy("doc", "item").agg(F.count_distinct("place").alias("places"), F.first("of").alias("of"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+    hits = _window_rows(df.where(F.col(key).isNotNull()), key, text, sizes, bitmap).select(F.col("owner").alias("doc"), "window", F.col("place").alias("at"), F.col("values").alias("found"))
+    pairs = hits.join(items, "window").select("doc", "item", "place", "of", F.arrays_zip("values", "found").alias("slots"), F.inline(F.expr(_occurrences())))
+    leaks = pairs.groupBy("doc", "item", "kind", "shift").agg(F.count_distinct("place").alias("places"), F.first("of").alias("of"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     counterparts = F.size(F.array_distinct(F.col("slots.values"))) / F.size("slots")
     leaks = leaks.select("doc", "item", (F.col("places") / F.col("of")).alias("covered"), F.when(F.size("slots") > 0, counterparts).otherwise(1.0).alias("consistent"))
-    return leaks.where((F.col("covered") >= COVERED) & (F.col("consistent") >= CONSISTENT))
+    leaks = leaks.where((F.col("covered") >= COVERED) & (F.col("consistent") >= CONSISTENT))
+    return leaks.groupBy("doc", "item").agg(F.max(F.struct("covered", "consistent")).alias("best")).select("doc", "item", "best.*")

@@ -49,6 +49,13 @@ def test_changed_questions_are_found_if_their_values_fit(spark):
     assert {(r.doc, r.item) for r in found.collect()} == {(1, 7), (2, 7)}
 
 
+def test_each_occurrence_of_a_question_is_judged_by_itself(spark):
+    longer = QUESTION.replace("How much does", "How very much does")
+    docs = [(1, f"{QUESTION} {CHANGED}"), (2, f"{CHANGED} And then. {longer}"), (3, f"{longer} {CHANGED} {MIXED}"), (4, f"{MIXED} {MIXED}")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "id long, text string"), "id", "text", spark.createDataFrame([(7, QUESTION)], "item long, text string"), "item", "text")
+    assert sorted((r.doc, r.item) for r in found.collect()) == [(1, 7), (2, 7), (3, 7)]
+
+
 def test_empty_sides_have_no_leaks(spark):
     df = spark.createDataFrame([(1, QUESTION)], "id long, text string")
     assert benchmark_leaks(df, "id", "text", df.limit(0), "id", "text").count() == 0
