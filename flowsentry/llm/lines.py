@@ -17,16 +17,16 @@ from flowsentry.llm.scratch import stored
 from flowsentry.session import small_side
 
 THRESHOLD = 1
-# Shorter lines, such as "Yes." or a heading, repeat by chance and are left alone.
+# Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
 # Segment lengths are multiples of this, so that lines of neighbouring lengths mostly have equal segments.
 STEP = 16
 
 
 def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Each long enough line with a 64-bit digest of it as its ``id``."""
+    """Each line that is not blank with a 64-bit digest of it as its ``id``."""
     lines = df.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.withColumn("length", F.length("line")).where(F.col("length") >= LEAST_LENGTH).withColumn("id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("length", F.length("line")).withColumn("id", F.xxhash64("line"))
 
 
 def _entries() -> str:
@@ -42,7 +42,8 @@ def _entries() -> str:
 def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """Each line that repeats an earlier one: ``doc``, ``line_no`` (from 0) and the earlier line's ``first_doc``, ``first_line_no``.
 
-    Lines end at line breaks and are compared when they have at least 40 characters.
+    Lines end at line breaks. Those of at least 40 characters may differ in one edit;
+    shorter ones repeat when they are equal, and blank ones never do.
     Earlier means in a row with a smaller key, or further up in the same row. Null and
     empty texts have no lines. Null keys come before all others. A row that is repeated
     whole counts as one document, so its lines do not repeat themselves.
@@ -50,7 +51,7 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     lines = _lines(df, key, text)
     at = F.struct("doc", "line_no").alias("at")
     different = stored(
-        lines.select("id", "length", at, F.flatten(F.expr(_entries())).alias("entries"))
+        lines.select("id", "length", at, F.when(F.col("length") >= LEAST_LENGTH, F.flatten(F.expr(_entries()))).alias("entries"))
         .groupBy("id")
         .agg(F.min("at").alias("first"), F.first("length").alias("length"), F.first("entries").alias("entries")),
         "repeated_lines",

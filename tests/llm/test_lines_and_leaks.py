@@ -24,8 +24,8 @@ def test_repeated_lines_match_all_pairs(spark):
     rng.shuffle(lines)
     docs = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(len(lines) // 4)]
     found = {(r.doc, r.line_no) for r in repeated_lines(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()}
-    placed = [((i, n), line) for i, text in docs for n, line in enumerate(text.split("\n")) if len(line) >= LEAST_LENGTH]
-    assert found == {at for k, (at, line) in enumerate(placed) if any(one_edit(line, earlier) for _, earlier in placed[:k])}
+    placed = [((i, n), line) for i, text in docs for n, line in enumerate(text.split("\n"))]
+    assert found == {at for k, (at, line) in enumerate(placed) if any(line == x or min(len(line), len(x)) >= LEAST_LENGTH and one_edit(line, x) for _, x in placed[:k])}
 
 
 def test_rows_keep_their_other_lines_and_columns(spark):
@@ -33,10 +33,15 @@ def test_rows_keep_their_other_lines_and_columns(spark):
     rows = [(1, f"{line}\nshort", "c1"), (2, f"{other}\n{line}!\nshort", "c2"), (3, line, "c3"), (4, None, "c4"), (5, "", "c5"), (6, "x" * 300000, "c6")]
     df = spark.createDataFrame(rows, "id long, text string, cut string")
     found = {r.id: (r.text, r.cut) for r in without_repeated_lines(df, "id", "text").collect()}
-    assert found == {1: (f"{line}\nshort", "c1"), 2: (f"{other}\nshort", "c2"), 4: (None, "c4"), 5: ("", "c5"), 6: ("x" * 300000, "c6")}
+    assert found == {1: (f"{line}\nshort", "c1"), 2: (other, "c2"), 4: (None, "c4"), 5: ("", "c5"), 6: ("x" * 300000, "c6")}
     assert without_repeated_lines(df.limit(0), "id", "text").count() == 0
 
 
+def test_short_lines_repeat_when_they_are_equal(spark):
+    df = spark.createDataFrame([(1, "Released under a licence.\n\nYes."), (2, "Yes!\n\nReleased under a licence.\n \nYes.")], "id long, text string")
+    assert sorted(tuple(r) for r in repeated_lines(df, "id", "text").collect()) == [(2, 2, 1, 0), (2, 4, 1, 2)]
+
+
 QUESTION = "A farmer sells 12 kg of apples to Anna for 30 dollars. How much does Anna pay if she buys 24 kg from the same farmer?"
 CHANGED = "A farmer sells 15 lb of apples to Peter for 45 euros. How much does Peter pay if she buys 60 lb from the same farmer?"
 MIXED = "A farmer sells 15 lb of apples to Peter for 45 euros. How much does Maria pay if she buys 60 oz from the same farmer?"
