@@ -120,7 +120,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of documents that repeat a line of an earlier document or of the same one, up to one edit."""
+    """Lines of documents that repeat a line of an earlier document or of the same one, up to a few edits."""
     found = repeated_lines(_table(spark, data_dir, "documents"), "doc_id", "text")
     return found.select(F.col("doc").alias("doc_id"), "line_no", F.col("first_doc").alias("first_doc_id"), "first_line_no")
 

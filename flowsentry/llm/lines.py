@@ -1,11 +1,15 @@
-"""Lines that repeat an earlier line of the corpus, exactly or but for one character.
-
-A segment-partition edit join finds the lines that differ by one edit. A line is split
-into two segments, its first and its last characters: one edit leaves one of them whole,
-at its place from the start or from the end. The segments are indexed with the length of
-the segment, and lines that share an entry are candidates if their lengths and one half
-of what the segment leaves over agree as well. A banded edit distance then decides.
-Everything runs as DataFrame expressions.
+"""Lines that repeat an earlier line of the corpus, exactly or but for a few edits.
+
+The edits allowed grow with the line: one for every ten characters. Candidates share a
+segment that the edits left whole. Two indexes hold such segments:
+
+- the first and the last characters of a line, of which one edit leaves one whole, at its
+  place from the start or from the end;
+- runs of four words, chosen by their own hashes and not by their place, so that words put
+  in or left out earlier in the line do not matter. Lines that have a long enough run of
+  words in common always share a chosen one (see ``_runs``).
+
+A banded edit distance then decides. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -16,11 +20,17 @@ from pyspark.sql import functions as F
 from flowsentry.llm.scratch import stored
 from flowsentry.session import small_side
 
-THRESHOLD = 1
+# Characters of a line for each edit that it may differ in.
+PER_EDIT = 10
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
 # Segment lengths are multiples of this, so that lines of neighbouring lengths mostly have equal segments.
 STEP = 16
+RUN_WORDS = 4
+# Of so many neighbouring runs one is chosen; lines of up to SHORT_WORDS words keep all.
+NEIGHBOURS, SHORT_WORDS = 6, 20
+# Words end at white space; scripts without spaces count each character as a word.
+_WORD_END = r"\s+|(?<=[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}])"
 
 
 def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
@@ -39,36 +49,61 @@ def _entries() -> str:
                hash(left(line, p div 2)) as near, hash(substring(line, length - p - p div 2 + 1, p div 2)) as far)))"""
 
 
-def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
+def _runs() -> str:
+    """The line's chosen runs of words, each with its hash and its place.
+
+    Of any six neighbouring runs the one with the least hash is chosen. So two lines with nine
+    words in a row in common share a chosen run, and so do short lines with four.
+    """
+    runs = f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), i -> struct(xxhash64(slice(words, i, {RUN_WORDS})) as entry, i as place))"
+    least = f"transform(sequence(1, greatest(size(runs) - {NEIGHBOURS - 1}, 1)), i -> array_min(slice(runs, i, {NEIGHBOURS})))"
+    chosen = f"if(size(words) <= {SHORT_WORDS}, runs, array_distinct({least}))"
+    return f"if(size(words) < {RUN_WORDS}, null, transform(array({runs}), runs -> {chosen})[0])"
+
+
+def repeated_lines(df: DataFrame, key: str, text: str, per_edit: int = PER_EDIT) -> DataFrame:
     """Each line that repeats an earlier one: ``doc``, ``line_no`` (from 0) and the earlier line's ``first_doc``, ``first_line_no``.
 
-    Lines end at line breaks. Those of at least 40 characters may differ in one edit;
-    shorter ones repeat when they are equal, and blank ones never do.
+    Lines end at line breaks. Those of at least 40 characters may differ in one edit for
+    every ``per_edit`` characters of the longer one, and in one at least. Lines that differ in
+    more than one are found if they have nine words in a row in common; four are enough when
+    both have at most 20 words. Shorter lines repeat when they are equal, blank ones never do.
     Earlier means in a row with a smaller key, or further up in the same row. Null and
     empty texts have no lines. Null keys come before all others. A row that is repeated
     whole counts as one document, so its lines do not repeat themselves.
     """
     lines = _lines(df, key, text)
     at = F.struct("doc", "line_no").alias("at")
+    long = F.col("length") >= LEAST_LENGTH
     different = stored(
-        lines.select("id", "length", at, F.when(F.col("length") >= LEAST_LENGTH, F.flatten(F.expr(_entries()))).alias("entries"))
+        lines.select("id", "length", at, F.when(long, F.flatten(F.expr(_entries()))).alias("entries"))
         .groupBy("id")
         .agg(F.min("at").alias("first"), F.first("length").alias("length"), F.first("entries").alias("entries")),
         "repeated_lines",
     )
     entries = different.select("id", "length", F.inline("entries"))
-    pairs = (
+    edits = f"greatest(greatest(a.length, b.length) div {per_edit}, 1)"
+    one_edit = (
         entries.alias("a")
-        .join(entries.alias("b"), F.expr(f"a.entry = b.entry and a.id < b.id and abs(a.length - b.length) <= {THRESHOLD} and (a.near = b.near or a.far = b.far)"))
+        .join(entries.alias("b"), F.expr("a.entry = b.entry and a.id < b.id and abs(a.length - b.length) <= 1 and (a.near = b.near or a.far = b.far)"))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    )
+    runs = lines.where(long).select("id", "length", F.split("line", _WORD_END).alias("words")).select("id", "length", F.inline(F.expr(_runs())))
+    # Equal lines have equal runs, so each is kept once, with the first and last place where the line has it.
+    runs = stored(runs.groupBy("entry", "id").agg(F.min("place").alias("from"), F.max("place").alias("to"), F.first("length").alias("length")), "repeated_lines")
+    # An edit puts in or takes out one word at most, so a run moves by no more places than there are edits.
+    more_edits = (
+        runs.alias("a")
+        .join(runs.alias("b"), F.expr(f"a.entry = b.entry and a.id < b.id and abs(a.length - b.length) <= {edits} and a.from - b.to <= {edits} and b.from - a.to <= {edits}"))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
     )
+    pairs = one_edit.union(more_edits).distinct()
     pairs = stored(pairs, "repeated_lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = lines.join(small_side(wanted), "id").groupBy("id").agg(F.first("line").alias("line"))
     texts = stored(texts.join(different.select("id", "first"), "id"), "repeated_lines")
     side = {x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab"}
-    close = pairs.join(side["a"], "a").join(side["b"], "b").where(F.levenshtein("line_a", "line_b", THRESHOLD) >= 0)
+    close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, greatest(greatest(length(line_a), length(line_b)) div {per_edit}, 1)) >= 0")
     later = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("b").alias("id"), F.col("first_a").alias("earlier"))).otherwise(F.struct(F.col("a").alias("id"), F.col("first_b").alias("earlier")))
     replaced = close.select(later.alias("x")).select("x.*").groupBy("id").agg(F.min("earlier").alias("earlier"))
     origin = different.select("id", "first").join(replaced, "id", "left").select("id", F.coalesce("earlier", "first").alias("origin"))

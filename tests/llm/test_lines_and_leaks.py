@@ -23,9 +23,11 @@ def test_repeated_lines_match_all_pairs(spark):
             lines.append(line[:at] + rng.choice(["", "x", "xy", "x" + line[at]]) + line[at + 1 :])
     rng.shuffle(lines)
     docs = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(len(lines) // 4)]
-    found = {(r.doc, r.line_no) for r in repeated_lines(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()}
+    df = spark.createDataFrame(docs, "id long, text string")
+    found, more = ({(r.doc, r.line_no) for r in repeated_lines(df, "id", "text", n).collect()} for n in (1000, 10))
     placed = [((i, n), line) for i, text in docs for n, line in enumerate(text.split("\n"))]
     assert found == {at for k, (at, line) in enumerate(placed) if any(line == x or min(len(line), len(x)) >= LEAST_LENGTH and one_edit(line, x) for _, x in placed[:k])}
+    assert found <= more
 
 
 def test_rows_keep_their_other_lines_and_columns(spark):
@@ -37,6 +39,23 @@ def test_rows_keep_their_other_lines_and_columns(spark):
     assert without_repeated_lines(df.limit(0), "id", "text").count() == 0
 
 
+def test_long_lines_repeat_with_a_changed_word(spark):
+    rng = random.Random(8)
+    lines = [["".join(rng.choices("abcdefgh", k=rng.randint(5, 7))) for _ in range(n)] for n in range(12, 60, 3)]
+    changed = []
+    for i, words in enumerate(lines):
+        at = rng.randrange(len(words))
+        changed.append([*words[:at], *[["other"], [], ["other", words[at]]][i % 3], *words[at + 1 :]])
+    # Half of the words are other ones.
+    different = [[w if i % 2 else w[::-1] + "x" for i, w in enumerate(words)] for words in lines]
+    # A script without spaces.
+    signs = [chr(0x4E00 + rng.randrange(5000)) for _ in range(60)]
+    lines, changed = [*lines, ["".join(signs)]], [*changed, ["".join([*signs[:20], "abc", *signs[22:]])]]
+    docs = [(i, "\n".join(map(" ".join, x))) for i, x in enumerate((lines, different, changed))]
+    found = repeated_lines(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()
+    assert sorted(tuple(r) for r in found) == [(2, i, 0, i) for i in range(len(lines))]
+
+
 def test_short_lines_repeat_when_they_are_equal(spark):
     df = spark.createDataFrame([(1, "Released under a licence.\n\nYes."), (2, "Yes!\n\nReleased under a licence.\n \nYes.")], "id long, text string")
     assert sorted(tuple(r) for r in repeated_lines(df, "id", "text").collect()) == [(2, 2, 1, 0), (2, 4, 1, 2)]
