@@ -12,6 +12,7 @@ from flowsentry.llm.linear_text import few_labels
 from flowsentry.llm.lines import repeated_lines
 from flowsentry.llm.near_duplicates import near_duplicates
 from flowsentry.llm.packing import pack_documents
+from flowsentry.llm.personal_data import KINDS, personal_data
 from flowsentry.llm.quality import fit_quality_model, score_quality
 from flowsentry.llm.sharding import shuffled_shards
 from flowsentry.llm.token_counts import count_tokens
@@ -107,6 +108,22 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def _listed(spans: str) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    kind = "element_at(array(" + ", ".join(f"'{k}'" for k in KINDS) + "), x.kind + 1)"
+    return F.expr(f"array_join(transform({spans}, x -> concat_ws(':', {kind}, x.start, x.end)), ',')")
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, card and phone numbers.
+
+    The counts and the digest are of what fixed patterns find; ``spans`` also has what the model adds.
+    """
+    found = personal_data(_table(spark, data_dir, "documents"), "doc_id", "text")
+    counts = [F.expr(f"cast(size(filter(patterns, x -> x.kind = {i})) as long)").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(_listed("patterns"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles; one of each group is kept."""
     found = near_duplicates(_table(spark, data_dir, "documents"), "doc_id", "text")
