@@ -106,3 +106,16 @@ def _auc_from_groups(groups: DataFrame, order: str) -> DataFrame:
     )
     pairs = F.col("positives").cast("double") * F.col("negatives").cast("double")
     return totals.select("positives", "negatives", F.when(pairs > 0, F.col("_won") / pairs).alias("auc"))
+
+
+def alert_thresholds(verdicts: DataFrame, step: int = 5) -> DataFrame:
+    """For each confidence threshold in percent and each true class, how many flows raise an alert.
+
+    A flow does if it is predicted as an attack, or as normal with a confidence strictly below
+    the threshold. One pass counts all thresholds.
+    """
+    percents = range(0, 101, step)
+    alerts = [F.count_if((F.col("prediction") != 0) | (F.col("probability") < F.lit(p / 100))) for p in percents]
+    rows = F.array(*(F.struct(F.lit(p).alias("threshold_percent"), n.alias("alerted_flows")) for p, n in zip(percents, alerts, strict=True)))
+    counts = verdicts.groupBy("label").agg(F.count(F.lit(1)).alias("holdout_flows"), rows.alias("rows")).select("label", "holdout_flows", F.inline("rows"))
+    return counts.select("threshold_percent", "label", attack_name(F.col("label")).alias("attack_name"), "holdout_flows", "alerted_flows", (F.col("alerted_flows") / F.col("holdout_flows")).alias("alerted_share"))

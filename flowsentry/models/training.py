@@ -15,6 +15,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -215,6 +216,24 @@ class TuningResult:
     fit_seconds: float
 
 
+def forest_accuracies(fitted: PipelineModel, rows: DataFrame, sizes: list[int]) -> list[float]:
+    """Accuracy on ``rows`` of the forests made of the first n trees of a fitted one, for each n of ``sizes``.
+
+    A forest adds up its trees' class probabilities, so one pass over the rows scores all sizes.
+    """
+    forest = fitted.stages[-1]
+    scored = PipelineModel(stages=fitted.stages[:-1]).transform(rows).select(forest.getFeaturesCol(), "label")
+    trees = forest.trees[: max(sizes)]
+    for i, tree in enumerate(trees):
+        scored = tree.setFeaturesCol(forest.getFeaturesCol()).setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"tree_{i}").transform(scored)
+    votes = scored.select("label", F.array(*(vector_to_array(f"tree_{i}") for i in range(len(trees)))).alias("votes"))
+    right = []
+    for n in sizes:
+        total = F.expr(f"transform(sequence(0, {forest.numClasses - 1}), c -> aggregate(slice(votes, 1, {n}), 0D, (s, v) -> s + v[c]))")
+        right.append(F.avg((F.array_position(total, F.array_max(total)) - 1 == F.col("label")).cast("double")))
+    return [float(x or 0.0) for x in votes.agg(*(r.alias(f"n{i}") for i, r in enumerate(right))).first()]
+
+
 def cross_validate(
     train: DataFrame,
     algorithm: str,
@@ -246,14 +265,27 @@ def cross_validate(
     estimator = Pipeline(stages=[*later, classifier])
     maps = [{classifier.getParam(k): v for k, v in point.items()} for point in grid]
 
-    def fit_and_score(point: int, fold: int) -> float:
-        fitted = estimator.fit(indexed.where(F.col(fold_col) != fold), maps[point])
-        return float(evaluator.evaluate(fitted.transform(indexed.where(F.col(fold_col) == fold))))
-
-    pairs = [(p, f) for p in range(len(maps)) for f in range(num_folds)]
+    # Grid points that differ only in the number of trees share the fit of the largest forest.
+    groups: dict[tuple, list[int]] = {}
+    for p, point in enumerate(grid):
+        shared = algorithm == "random_forest" and task != "binary"
+        groups.setdefault(tuple(sorted((k, v) for k, v in point.items() if k != "numTrees")) if shared else (p,), []).append(p)
+
+    def fit_and_score(points: list[int], fold: int) -> list[float]:
+        largest = max(points, key=lambda p: grid[p].get("numTrees", 0))
+        fitted = estimator.fit(indexed.where(F.col(fold_col) != fold), maps[largest])
+        held_out = indexed.where(F.col(fold_col) == fold)
+        if len(points) > 1:
+            return forest_accuracies(fitted, held_out, [grid[p]["numTrees"] for p in points])
+        return [float(evaluator.evaluate(fitted.transform(held_out)))]
+
+    pairs = [(points, fold) for points in groups.values() for fold in range(num_folds)]
     with ThreadPoolExecutor(max_workers=max(1, int(parallelism))) as pool:
         scores = list(pool.map(lambda pair: fit_and_score(*pair), pairs))
-    metrics = [sum(scores[p * num_folds:(p + 1) * num_folds]) / num_folds for p in range(len(maps))]
+    metrics = [0.0] * len(grid)
+    for (points, _), found in zip(pairs, scores, strict=True):
+        for p, score in zip(points, found, strict=True):
+            metrics[p] += score / num_folds
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     refit = estimator.fit(indexed, maps[best])
     pipeline = PipelineModel(stages=[indexer_model, *refit.stages])

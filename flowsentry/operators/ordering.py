@@ -50,21 +50,24 @@ def latest_flow(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("ts").desc(), F.col("flow_id").desc()).limit(1)
 
 
+def page_order(sort_by: str, ascending: bool = True) -> list[Column]:
+    """How a conversation table is sorted by a displayed column: nulls first when ascending,
+    last when descending; ties go by flow_id in the same direction."""
+    if sort_by not in SORTABLE:
+        raise ValueError(f"cannot sort by {sort_by!r}")
+    key = F.col(sort_by)
+    return [key.asc_nulls_first(), F.col("flow_id").asc()] if ascending else [key.desc_nulls_last(), F.col("flow_id").desc()]
+
+
 def page_flows(table: DataFrame, sort_by: str, ascending: bool = True, page: int = 0, size: int = 5) -> DataFrame:
     """One page of a conversation table, sorted by a displayed column, with ``position``.
 
     Class sorts by name text. Nulls come first when ascending and last when
     descending; ties go by flow_id in the same direction as the sort.
     """
-    if sort_by not in SORTABLE:
-        raise ValueError(f"cannot sort by {sort_by!r}")
+    order = page_order(sort_by, ascending)
     if size <= 0 or page < 0:
         raise ValueError("page must be >= 0 and size > 0")
-    key = F.col(sort_by)
-    if ascending:
-        order = [key.asc_nulls_first(), F.col("flow_id").asc()]
-    else:
-        order = [key.desc_nulls_last(), F.col("flow_id").desc()]
     first = int(page) * int(size)
     head = _top(table, order, first + int(size))
     return head.where(F.col("position") > first)

@@ -94,7 +94,11 @@ def searchable_text(col: str) -> Column:
     return F.col(col).cast("string")
 
 
-def search_flows(table: DataFrame, text: str, columns=("src_addr", "dst_addr", "src_mac", "dst_mac", "attack_name", "probability")) -> DataFrame:
+# The columns of a conversation table that are displayed and searched.
+SEARCHED = ("src_addr", "dst_addr", "src_mac", "dst_mac", "attack_name", "probability")
+
+
+def search_flows(table: DataFrame, text: str, columns=SEARCHED) -> DataFrame:
     """Keyword search: keeps rows where any displayed column contains the term.
 
     The term is trimmed and lower-cased and matched as a literal substring;

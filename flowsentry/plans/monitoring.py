@@ -179,3 +179,13 @@ def attack_incidents(spark: SparkSession, data_dir: str, pause_minutes: int = 30
 def conversation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each two hosts of a zone talked, in which direction, when, and how much of it was an attack."""
     return investigation.conversation_statistics(_verdicts(spark, data_dir))
+
+
+def trace_attacks_to_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every attack, how often its source had scanned the zone before, the newest such scan, and whether it hit this target."""
+    return investigation.trace_attacks_to_scans(_verdicts(spark, data_dir))
+
+
+def host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every host seen in each zone: its MAC addresses, activity and part in attacks."""
+    return investigation.host_inventory(_verdicts(spark, data_dir))

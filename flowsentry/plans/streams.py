@@ -8,15 +8,18 @@ module), and returns the sink's content as a batch DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsentry import streaming
 from flowsentry.models.training import FlowModel
 from flowsentry.operators import verdicts as ops
+from flowsentry.operators.dated_table import create_dated_table, read_dated_table
 from flowsentry.plans.training import registered_model
 from flowsentry.schemas import EXTENDED_MESSAGE_SCHEMA, MESSAGE_SCHEMA, VERDICT_SCHEMA
 from flowsentry.session import run_dir
+from flowsentry.streaming import stored
 from flowsentry.vocab import VERDICT_COLUMNS
 
 CATCH_UP = {"availableNow": True}
@@ -89,26 +92,32 @@ def stream_traffic_timeline(spark: SparkSession, data_dir: str, lateness: str =
     return spark.read.parquet(f"{out}/table")
 
 
-def stream_attack_profile(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Running totals per zone and class over the verdict feed, never reset; each trigger
-    publishes the complete totals as a new snapshot, and the newest is returned."""
+def _flows_once(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> DataFrame:
+    """The verdict feed stored without replays, and that store followed as a stream of single flows."""
+    _run(streaming.store_once(_verdict_stream(spark, data_dir), f"{out}/store", f"{out}/store_checkpoint", "flow_id", trigger=CATCH_UP))
+    reader = spark.readStream.schema(VERDICT_SCHEMA)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(f"{out}/store")
+
+
+def stream_attack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running totals per zone and class over the verdict feed, never reset: every 5 seconds
+    the complete totals are published, and the newest are returned."""
     out = run_dir(spark, "profile")
-    totals = streaming.stream_attack_profile(_verdict_stream(spark, data_dir))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/snapshots/batch={batch_id:012d}")
-
-    query = (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .foreachBatch(publish)
-        .trigger(**(trigger or CATCH_UP))
-        .start()
-    )
-    _run(query)
-    snapshots = spark.read.parquet(f"{out}/snapshots")
-    newest = snapshots.where(F.col("batch") == F.lit(snapshots.agg(F.max("batch")).first()[0]))
-    return newest.select("zone", "prediction", F.col("flow_count").cast("long"))
+    query = stored.keep_attack_profile(_flows_once(spark, data_dir, out), f"{out}/totals", f"{out}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return stored.read_attack_profile(spark, f"{out}/totals")
+
+
+def maintain_traffic_rollups(spark: SparkSession, data_dir: str, files_per_refresh: int = 100) -> DataFrame:
+    """Flows per zone, class and minute, hour and day, kept up to date refresh by refresh as verdicts are stored."""
+    out = run_dir(spark, "rollups")
+    table = f"traffic_rollups_{uuid.uuid4().hex}"
+    create_dated_table(spark, table, spark.createDataFrame([], stored.ROLLUP_SCHEMA).schema, f"{out}/counts")
+    _run(stored.keep_rollups(_flows_once(spark, data_dir, out, files_per_refresh), table, f"{out}/checkpoint", trigger=CATCH_UP))
+    return read_dated_table(spark, table).select("zone", "width", "bucket_start", "prediction", "flow_count")
 
 
 def stream_suspicious_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

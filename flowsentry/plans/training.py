@@ -34,11 +34,13 @@ from flowsentry.models.training import (
     train_models,
 )
 from flowsentry.operators.aggregates import recent_class_counts
+from flowsentry.operators.storage import write_snapshot
 from flowsentry.operators.verdicts import one_per_flow
 from flowsentry.schemas import LABELLED_EXPORT_SCHEMA
 from flowsentry.session import model_root, read_table, run_dir, shared_dir, spread
 from flowsentry.sources.files import read_labelled_csv
 from flowsentry.streaming import score_stream
+from flowsentry.vocab import VERDICT_COLUMNS
 
 AS_OF = dt.datetime(2024, 3, 31, tzinfo=dt.timezone.utc)
 MULTICLASS_MODELS = ["logistic_regression", "decision_tree", "random_forest", "perceptron", "naive_bayes"]
@@ -123,6 +125,28 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _holdout_verdicts(spark, data_dir, "logistic_regression")
 
 
+def alert_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each alert threshold costs on hold-out flows: attacks caught, and false alarms on normal ones."""
+    return metrics.alert_thresholds(train_logistic(spark, data_dir))
+
+
+def rescore_verdict_store(spark: SparkSession, data_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Every stored flow scored again with the current model, written as a new snapshot of the
+    store with the old verdict beside the new one.
+
+    Features come from the stored columns, so flows with equal state, protocol and rates get
+    equal verdicts.
+    """
+    stored = one_per_flow(read_table(spark, data_dir, "verdicts").select(*VERDICT_COLUMNS))
+    kept = {f"stored_{c}": F.col(c) for c in features.RATE_COLUMNS}
+    old = {f"previous_{c}": F.col(c) for c in ("prediction", "probability")}
+    prepared = features.prepare_flows(stored.withColumns(kept | old).drop("prediction", "probability"))
+    columns = [c for c in VERDICT_COLUMNS if c not in ("prediction", "probability", *features.RATE_COLUMNS)]
+    scored = registered_model(spark, data_dir, reload=True).score(prepared, keep=[*columns, *kept, *old])
+    scored = scored.withColumnsRenamed({f"stored_{c}": c for c in features.RATE_COLUMNS}).select(*VERDICT_COLUMNS, *old)
+    return write_snapshot(scored, snapshot or f"{run_dir(spark, 'rescored')}/verdicts")
+
+
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A depth-five gini tree on indexed features; hold-out flows with an unseen protocol are dropped."""
     return _holdout_verdicts(spark, data_dir, "decision_tree")

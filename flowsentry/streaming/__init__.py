@@ -27,6 +27,9 @@ from flowsentry.operators.verdicts import scored_columns, utc_date
 from flowsentry.schemas import MESSAGE_SCHEMA, VERDICT_SCHEMA
 from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 
+# New rows of dates that have so few of them in all are looked up by their keys.
+FEW_KEYS = 1000
+
 
 def read_messages(spark: SparkSession, source: str = "kafka", options: dict | None = None, schema: StructType | None = None, path: str | None = None) -> DataFrame:
     """Subscribes to a message feed.
@@ -81,25 +84,45 @@ def deliver_batches(stream: DataFrame, write: Callable[[DataFrame, int], None],
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
+def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of ``batch`` whose ``key`` is not stored yet; both have the date ``dt``.
+
+    Only the dates that the batch has are read, and of them only the keys. Where the batch
+    has few rows, as for late ones, the keys themselves are pushed down to the files, whose
+    statistics and bloom filters then rule out nearly all of them.
+    """
+    counts = sorted((r["count"], r["dt"]) for r in batch.where("dt is not null").groupBy("dt").count().collect())
+    few, total = [], 0
+    for n, date in counts:
+        total += n
+        few += [date] if total <= FEW_KEYS else []
+    many = [date for _, date in counts if date not in few]
+    keys = [r[0] for r in batch.where(F.col("dt").isin(few)).select(key).collect()] if few else []
+    known = [stored.where(F.col("dt").isin(many))] * bool(many) + [stored.where(F.col("dt").isin(few) & F.col(key).isin(keys))] * bool(few)
+    for part in known:
+        batch = batch.join(part.select("dt", key), ["dt", key], "left_anti")
+    return batch
+
+
 def store_once(stream: DataFrame, path: str, checkpoint: str, key: str, trigger: dict | None = None) -> StreamingQuery:
     """Appends to a table partitioned by date (``dt``, from ``ts``) the rows whose ``key`` it does not hold yet.
 
-    Rows with equal keys are copies with the same ``ts``. Only the dates that a batch
-    touches are read, and of them only the keys.
+    Rows with equal keys are copies with the same ``ts``, so one late row costs a look at
+    its own date and no other (see ``not_stored``).
     """
     spark, schema = stream.sparkSession, stream.withColumn("dt", utc_date(F.col("ts"))).schema
 
     def add(batch: DataFrame, _: int) -> None:
         batch = batch.withColumn("dt", utc_date(F.col("ts"))).distinct().persist()
         try:
-            first, last = batch.agg(F.min("dt"), F.max("dt")).first()
+            new = batch
             try:
-                stored = spark.read.schema(schema).parquet(path).where(F.col("dt").between(F.lit(first), F.lit(last)))
-                batch = batch.join(stored.select("dt", key), ["dt", key], "left_anti")
+                new = not_stored(batch, spark.read.schema(schema).parquet(path), key)
             except AnalysisException as error:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
-            batch.select(schema.names).write.mode("append").partitionBy("dt").parquet(path)
+            bloom = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+            new.select(schema.names).write.mode("append").options(**bloom).partitionBy("dt").parquet(path)
         finally:
             batch.unpersist()
 
@@ -225,16 +248,6 @@ def stream_traffic_timeline(verdicts: DataFrame, bucket: str = "1 hour", latenes
     )
 
 
-def stream_attack_profile(verdicts: DataFrame) -> DataFrame:
-    """Running distinct-flow totals per zone and class, never reset: at most zones x 10 rows.
-
-    The state remembers every flow id, so that a replay never counts again; long feeds
-    need the RocksDB state store, which keeps it on disk.
-    """
-    flows = verdicts.select("flow_id", "zone", "prediction").dropDuplicates(["flow_id"])
-    return flows.groupBy("zone", "prediction").agg(F.count(F.lit(1)).alias("flow_count"))
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Waits for an ``availableNow`` query to consume its input and stop; re-raises its failure."""
     query.awaitTermination()
@@ -248,6 +261,7 @@ __all__ = [
     "archive_raw_flows",
     "deliver_batches",
     "deliver_verdicts",
+    "not_stored",
     "read_json_lines",
     "read_messages",
     "read_table_stream",
@@ -256,7 +270,6 @@ __all__ = [
     "score_stream",
     "start_scoring",
     "store_once",
-    "stream_attack_profile",
     "stream_traffic_timeline",
     "tail_scored",
     "verdict_documents",

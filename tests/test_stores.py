@@ -12,6 +12,7 @@ from flowsentry.operators import aggregates
 from flowsentry.operators.verdicts import utc_date
 from flowsentry.plans import monitoring
 from flowsentry.schemas import VERDICT_SCHEMA
+from flowsentry.streaming.stored import keep_attack_profile, read_attack_profile
 
 NOW = {"availableNow": True}
 
@@ -22,11 +23,9 @@ def test_a_replay_after_a_restart_adds_nothing(spark, data_root, scratch):
     def run():
         feed = spark.readStream.schema(VERDICT_SCHEMA).parquet(f"{scratch}/feed/*")
         streaming.run_until_caught_up(streaming.store_once(feed, f"{scratch}/store", f"{scratch}/checkpoint", "flow_id", NOW))
-        profile = streaming.stream_attack_profile(spark.readStream.schema(VERDICT_SCHEMA).parquet(f"{scratch}/feed/*"))
-        totals = []
-        query = profile.writeStream.outputMode("complete").option("checkpointLocation", f"{scratch}/profile").foreachBatch(lambda batch, _: totals.append(batch.collect())).trigger(**NOW).start()
-        streaming.run_until_caught_up(query)
-        return {tuple(r) for r in totals[-1]}
+        flows = spark.readStream.schema(VERDICT_SCHEMA).parquet(f"{scratch}/store")
+        streaming.run_until_caught_up(keep_attack_profile(flows, f"{scratch}/totals", f"{scratch}/profile", NOW))
+        return {tuple(r) for r in read_attack_profile(spark, f"{scratch}/totals").collect()}
 
     verdicts.where("flow_id % 2 = 0").write.parquet(f"{scratch}/feed/first")
     run()
