@@ -1,125 +1,128 @@
 """Lines that repeat an earlier line of the corpus, exactly or but for a few edits.
 
-The edits allowed grow with the line: one for every ten characters. Candidates share a
-segment that the edits left whole. Two indexes hold such segments:
-
-- the first and the last characters of a line, of which one edit leaves one whole, at its
-  place from the start or from the end;
-- runs of four words, chosen by their own hashes and not by their place, so that words put
-  in or left out earlier in the line do not matter. Lines that have a long enough run of
-  words in common always share a chosen one (see ``_runs``).
-
-A banded edit distance then decides. Everything runs as DataFrame expressions.
+A segment-partition join. How many edits a line may differ in follows from its length. A
+line is cut into one segment more than that, so any line within reach has one of them
+whole, moved by a few places at most. Each line is listed under its own segments and
+looks up those of its substrings that could be a segment of a line as long or a little
+shorter. Lines that share an entry are then compared by a banded edit distance. Everything
+runs as DataFrame expressions on the different lines of the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.scratch import stored
 from flowsentry.session import small_side
 
-# Characters of a line for each edit that it may differ in.
-PER_EDIT = 10
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
-# Segment lengths are multiples of this, so that lines of neighbouring lengths mostly have equal segments.
-STEP = 16
-RUN_WORDS = 4
-# Of so many neighbouring runs one is chosen; lines of up to SHORT_WORDS words keep all.
-NEIGHBOURS, SHORT_WORDS = 6, 20
-# Words end at white space; scripts without spaces count each character as a word.
-_WORD_END = r"\s+|(?<=[\x{2E80}-\x{D7FF}\x{F900}-\x{FAFF}])"
+# Kinds of characters that are counted in each line. An edit changes two of the counts by one at most.
+COUNTED = ("012", "34", "56", "789", "eEtTnN", "aAoOiI", "sSrRhH", "lLdDcCuUmM")
+# A short line that repeats is cut from a text only if it is a sentence of so many words.
+SENTENCE_WORDS = 5
+
+
+def _edits(length: str) -> str:
+    """One edit from LEAST_LENGTH characters on, and one more each time that the line is four times as long.
+
+    The binary digits of a number tell how often it can be halved.
+    """
+    return f"((length(bin(({length}) div {LEAST_LENGTH})) + 1) div 2)"
 
 
 def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """Each line that is not blank with a 64-bit digest of it as its ``id``."""
     lines = df.select(F.col(key).alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(r"\S")).withColumn("length", F.length("line")).withColumn("id", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def _entries() -> str:
-    """The line's two index entries, under each segment length that it may share with a line one longer."""
-    size = f"cast((length - {{}}) div {2 * STEP} * {STEP} as int)"
-    return f"""transform(array_distinct(array({size.format(1)}, {size.format(0)})), p -> array(
-        struct(xxhash64('first', p, left(line, p)) as entry,
-               hash(substring(line, p + 1, p div 2)) as near, hash(right(line, p div 2)) as far),
-        struct(xxhash64('last', p, right(line, p)) as entry,
-               hash(left(line, p div 2)) as near, hash(substring(line, length - p - p div 2 + 1, p div 2)) as far)))"""
+def _telling() -> Column:
+    """Whether a line says enough by itself to be a mere repetition elsewhere: it is long, or a sentence."""
+    sentence = F.col("line").rlike(r"^\S.*[.!?]\s*$") & (F.size(F.split(F.trim("line"), r"\s+")) >= SENTENCE_WORDS)
+    return (F.length("line") >= LEAST_LENGTH) | sentence
 
 
-def _runs() -> str:
-    """The line's chosen runs of words, each with its hash and its place.
+def _entry(start: str, size: str) -> Column:
+    return F.expr(f"xxhash64(size, segment, substring(line, {start}, {size}))").alias("entry")
 
-    Of any six neighbouring runs the one with the least hash is chosen. So two lines with nine
-    words in a row in common share a chosen run, and so do short lines with four.
-    """
-    runs = f"transform(sequence(1, size(words) - {RUN_WORDS - 1}), i -> struct(xxhash64(slice(words, i, {RUN_WORDS})) as entry, i as place))"
-    least = f"transform(sequence(1, greatest(size(runs) - {NEIGHBOURS - 1}, 1)), i -> array_min(slice(runs, i, {NEIGHBOURS})))"
-    chosen = f"if(size(words) <= {SHORT_WORDS}, runs, array_distinct({least}))"
-    return f"if(size(words) < {RUN_WORDS}, null, transform(array({runs}), runs -> {chosen})[0])"
+
+def _counts() -> Column:
+    """How many characters of each kind a line has, modulo 256, in the eight bytes of one number."""
+    bytes_ = [f"shiftleft(cast((length(line) - length(translate(line, '{kind}', ''))) & 255 as bigint), {8 * i})" for i, kind in enumerate(COUNTED)]
+    return F.expr(" | ".join(bytes_)).alias("counts")
+
+
+def _differ(kind: int) -> str:
+    """By how much two counts differ, on a circle of 256."""
+    x = f"((shiftright(a.counts, {8 * kind}) - shiftright(b.counts, {8 * kind})) & 255)"
+    return f"least({x}, 256 - {x})"
+
+
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs of lines, ``a`` no longer than ``b``, of which b has a segment of a where it may be after a few edits."""
+    lines = lines.select("id", "line", F.length("line").alias("length"), _counts()).where(F.col("length") >= LEAST_LENGTH)
+    # Segment n of a line of ``size`` characters starts behind character first and ends with character last.
+    first, last = "(size * (segment - 1) div (edits + 1))", "(size * segment div (edits + 1))"
+    segments = F.explode(F.expr("sequence(1, cast(edits + 1 as int))")).alias("segment")
+    own = lines.select("id", "counts", "line", F.col("length").alias("size"), F.expr(_edits("length")).alias("edits")).select("*", segments)
+    own = own.select(_entry(f"cast({first} + 1 as int)", f"cast({last} - {first} as int)"), "id", "counts", F.col("size").alias("length"))
+    # A line as long or shorter by ``less``; no more edits than that line allows.
+    others = lines.select("id", "counts", "line", "length", F.explode(F.expr(f"sequence(0, cast({_edits('length')} as int))")).alias("less"))
+    others = others.select("*", F.expr("length - less").alias("size")).where(F.col("size") >= LEAST_LENGTH)
+    others = others.select("*", F.expr(_edits("size")).alias("edits")).where("less <= edits").select("*", segments)
+    # If the edits before a segment were more than segments before it, an earlier segment would be whole; likewise behind it.
+    low = f"greatest({first} - segment + 1, {first} + less - (edits + 1 - segment), 0)"
+    high = f"least({first} + segment - 1, {first} + less + edits + 1 - segment, length - ({last} - {first}))"
+    places = others.where(f"{low} <= {high}").select("*", F.explode(F.expr(f"sequence(cast({low} as int), cast({high} as int))")).alias("place"))
+    looked_up = places.select(_entry("place + 1", f"cast({last} - {first} as int)"), "id", "counts", "length")
+    # Many lines may share a segment and differ in a number, say; their counts tell most of them apart.
+    close = f"{' + '.join(map(_differ, range(len(COUNTED))))} <= 2 * {_edits('a.length')}"
+    pairs = own.alias("a").join(looked_up.alias("b"), F.expr(f"a.entry = b.entry and (a.length < b.length or a.length = b.length and a.id < b.id) and {close}"))
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
-def repeated_lines(df: DataFrame, key: str, text: str, per_edit: int = PER_EDIT) -> DataFrame:
-    """Each line that repeats an earlier one: ``doc``, ``line_no`` (from 0) and the earlier line's ``first_doc``, ``first_line_no``.
+def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Each line that repeats an earlier one: ``doc``, ``line_no`` (from 0), and the earlier line's ``first_doc``, ``first_line_no``.
 
-    Lines end at line breaks. Those of at least 40 characters may differ in one edit for
-    every ``per_edit`` characters of the longer one, and in one at least. Lines that differ in
-    more than one are found if they have nine words in a row in common; four are enough when
-    both have at most 20 words. Shorter lines repeat when they are equal, blank ones never do.
+    Lines end at line breaks. Equal lines repeat each other. Lines of at least 40 characters
+    may differ in one edit, from 160 characters on in two, from 640 on in three, and so on;
+    the shorter line counts, and no such pair is missed. Blank lines never repeat.
     Earlier means in a row with a smaller key, or further up in the same row. Null and
     empty texts have no lines. Null keys come before all others. A row that is repeated
-    whole counts as one document, so its lines do not repeat themselves.
+    whole counts as one document, so its lines do not repeat themselves. ``telling`` is
+    false for short lines that are no sentence, which often repeat with a meaning.
     """
     lines = _lines(df, key, text)
     at = F.struct("doc", "line_no").alias("at")
-    long = F.col("length") >= LEAST_LENGTH
-    different = stored(
-        lines.select("id", "length", at, F.when(long, F.flatten(F.expr(_entries()))).alias("entries"))
-        .groupBy("id")
-        .agg(F.min("at").alias("first"), F.first("length").alias("length"), F.first("entries").alias("entries")),
-        "repeated_lines",
-    )
-    entries = different.select("id", "length", F.inline("entries"))
-    edits = f"greatest(greatest(a.length, b.length) div {per_edit}, 1)"
-    one_edit = (
-        entries.alias("a")
-        .join(entries.alias("b"), F.expr("a.entry = b.entry and a.id < b.id and abs(a.length - b.length) <= 1 and (a.near = b.near or a.far = b.far)"))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    )
-    runs = lines.where(long).select("id", "length", F.split("line", _WORD_END).alias("words")).select("id", "length", F.inline(F.expr(_runs())))
-    # Equal lines have equal runs, so each is kept once, with the first and last place where the line has it.
-    runs = stored(runs.groupBy("entry", "id").agg(F.min("place").alias("from"), F.max("place").alias("to"), F.first("length").alias("length")), "repeated_lines")
-    # An edit puts in or takes out one word at most, so a run moves by no more places than there are edits.
-    more_edits = (
-        runs.alias("a")
-        .join(runs.alias("b"), F.expr(f"a.entry = b.entry and a.id < b.id and abs(a.length - b.length) <= {edits} and a.from - b.to <= {edits} and b.from - a.to <= {edits}"))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    )
-    pairs = one_edit.union(more_edits).distinct()
-    pairs = stored(pairs, "repeated_lines")
+    different = stored(lines.select("id", "line", at).groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")), "repeated_lines")
+    pairs = stored(_candidates(different), "repeated_lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = lines.join(small_side(wanted), "id").groupBy("id").agg(F.first("line").alias("line"))
-    texts = stored(texts.join(different.select("id", "first"), "id"), "repeated_lines")
+    texts = stored(different.join(small_side(wanted), "id", "left_semi"), "repeated_lines")
     side = {x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab"}
-    close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, greatest(greatest(length(line_a), length(line_b)) div {per_edit}, 1)) >= 0")
+    close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, cast({_edits('length(line_a)')} as int)) >= 0")
     later = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("b").alias("id"), F.col("first_a").alias("earlier"))).otherwise(F.struct(F.col("a").alias("id"), F.col("first_b").alias("earlier")))
     replaced = close.select(later.alias("x")).select("x.*").groupBy("id").agg(F.min("earlier").alias("earlier"))
-    origin = different.select("id", "first").join(replaced, "id", "left").select("id", F.coalesce("earlier", "first").alias("origin"))
-    found = lines.select("id", at).join(origin, "id").where("at > origin").distinct()
-    return found.select("at.*", F.col("origin.doc").alias("first_doc"), F.col("origin.line_no").alias("first_line_no"))
+    # Most lines occur once and have no earlier near one.
+    origin = different.select("id", "first", "times").join(replaced, "id", "left").where("times > 1 or earlier is not null")
+    origin = origin.select("id", F.coalesce("earlier", "first").alias("origin"))
+    found = lines.select("id", at, _telling().alias("telling")).join(small_side(origin), "id").where("at > origin").drop("id").distinct()
+    return found.select("at.*", F.col("origin.doc").alias("first_doc"), F.col("origin.line_no").alias("first_line_no"), "telling")
 
 
 def without_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
-    """``df`` with every line cut from ``text`` that repeats an earlier one; rows that lose all their text go.
+    """``df`` with lines cut from ``text`` that repeat an earlier one; rows that lose all their text go.
 
-    Rows without repeated lines stay as they are, null and empty texts included.
+    A line of fewer than 40 characters is only cut if it is a sentence of five words or
+    more that starts without an indent. Other short lines, such as those of code, lists and
+    tables, mean something where they stand. Rows without such lines stay as they are,
+    null and empty texts included.
     """
-    cut = repeated_lines(df, key, text).groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
+    cut = repeated_lines(df, key, text).where("telling").groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = rows.join(cut, F.col("key").eqNullSafe(F.col("doc")), "left")
-    lines = F.split(F.col("row")[text], "\n")
-    rest = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("cut", i)), "\n")
+    joined = rows.join(small_side(cut), F.col("key").eqNullSafe(F.col("doc")), "left")
+    # Inside the outer transform the text is split once, not once for each line.
+    rest = F.transform(F.array(F.split(F.col("row")[text], "\n")), lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut")), lambda i: lines[i]), "\n"))[0]
     joined = joined.withColumn("rest", F.when(F.col("cut").isNotNull(), rest)).where("cut is null or trim(rest) <> ''")
     return joined.withColumn("row", F.when(F.col("cut").isNull(), F.col("row")).otherwise(F.col("row").withField(text, F.col("rest")))).select("row.*")
