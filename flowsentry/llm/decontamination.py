@@ -24,6 +24,9 @@ from flowsentry.llm.encoders import Memory
 from flowsentry.llm.scratch import stored
 
 WINDOW = 8
+# Windows with fewer words besides numbers, units and names must be equal in these too: a list of
+# numbers has the template of any other.
+FIXED_WORDS = 3
 # Items with fewer words say too little to be recognised.
 LEAST_WORDS = 5
 # Shares of an item's windows that must occur, and of its values that must have one counterpart.
@@ -72,6 +75,19 @@ def _windows(codes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+def _telling_windows(codes: np.ndarray, words: list[str], size: int) -> np.ndarray:
+    """Hashes of the windows' templates; of the very words where the template alone says too little."""
+    hashes = _windows(codes, size)
+    slots = codes <= _NAME_SLOT
+    fixed = np.cumsum(np.concatenate([[0], ~slots]))
+    vague = fixed[size:] - fixed[:-size] < FIXED_WORDS if len(hashes) else np.zeros(0, bool)
+    if vague.any():
+        literal = codes.copy()
+        literal[slots] = [xxhash.xxh3_64_intdigest(_EDGES.sub("", words[i]).lower()) for i in np.flatnonzero(slots)]
+        hashes = np.where(vague, _windows(literal, size), hashes)
+    return hashes
+
+
 def _window_rows(df: DataFrame, key: str, text: str, sizes: list[int] | None, bitmap=None) -> DataFrame:
     """The windows of each text with their place and the values in their placeholders.
 
@@ -88,7 +104,7 @@ def _window_rows(df: DataFrame, key: str, text: str, sizes: list[int] | None, bi
                 for size in sizes or [min(WINDOW, len(codes))]:
                     if size < LEAST_WORDS:
                         continue
-                    hashes = _windows(codes, size)
+                    hashes = _telling_windows(codes, words, size)
                     places = np.arange(len(hashes)) if bitmap is None else np.flatnonzero(bitmap.value[hashes >> np.uint64(67 - BITMAP_BITS)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1)
                     for place in places.tolist():
                         slots = [_EDGES.sub("", words[place + i]).lower() for i in range(size) if codes[place + i] <= _NAME_SLOT]
@@ -131,7 +147,8 @@ def benchmark_leaks(df: DataFrame, key: str, text: str, benchmark: DataFrame, it
     ``covered`` is the share of the item's windows that an occurrence in the document has,
     and ``consistent`` the share of its numbers, names and units with one counterpart there;
     both are those of the occurrence that covers most.
-    Items of fewer than five words are not looked for. Null and empty texts contain and
+    Items of fewer than five words are not looked for. Passages of little but numbers, units
+    and names only count if these are the same. Null and empty texts contain and
     match nothing; rows with null keys are left out; rows with equal keys count as one.
     """
     items = stored(_window_rows(benchmark.where(F.col(item).isNotNull()), item, item_text, None).withColumnRenamed("owner", "item"), "benchmark_leaks")
