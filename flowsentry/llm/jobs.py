@@ -87,8 +87,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with their quality: hosts are the sources, and paths the language sections of a source."""
-    labelled = documents.join(few_labels(labels.select("doc_id", F.col("quality").alias("good")), "doc_id"), "doc_id")
-    model = fit_quality_model(labelled, "doc_id", "text", "good")
+    labelled = documents.select("doc_id", "text").join(few_labels(labels.select("doc_id", "quality"), "doc_id"), "doc_id")
+    model = fit_quality_model(labelled, "doc_id", "text", "quality")
     return score_quality(documents, model, "text", F.col("source"), F.col("lang"))
 
 

@@ -1,9 +1,9 @@
 """Quality of documents by hierarchical empirical Bayes.
 
-A text classifier gives each document's own evidence. The mean evidence of its host,
-and of its path on that host, says what to expect there. Each level's mean is shrunk
-towards the level above, the more the fewer documents it has, with a strength that is
-estimated from how much the level's groups differ.
+A text classifier gives each document's own evidence. The evidence of the other documents
+of its host, and of its path on that host, says what to expect there. Each level's mean is
+shrunk towards the level above, the more the fewer documents it has. How strongly follows
+from how much the level's groups differ beyond what chance alone would explain.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.linear_text import TextClassifier, fit_text_classifier, labelled_sample
+from flowsentry.llm.scratch import stored
 from flowsentry.session import small_side
 
 # The training sample's bound: whole texts of so many documents of each label.
 SAMPLE_PER_LABEL = 1500
 # Evidence is kept off 0 and 1, so that no single document settles its group.
 LEAST = 0.002
+# Documents that the level above counts for at most, where groups don't differ.
+STRONGEST = 1e6
 
 
 def fit_quality_model(df: DataFrame, key: str, text: str, label: str, per_label: int = SAMPLE_PER_LABEL) -> TextClassifier:
@@ -31,12 +34,17 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _shrunk(groups: DataFrame, parent: Column) -> Column:
-    """A group's mean, shrunk towards ``parent`` by the strength that fits how the groups differ."""
-    # Beta prior by moments: strength = m (1 - m) / variance between groups - 1, within bounds.
-    mean, spread = groups.agg(F.avg(F.col("total") / F.col("n")), F.coalesce(F.var_pop(F.col("total") / F.col("n")), F.lit(0.0))).first()
-    strength = 1000.0 if not spread else min(max(mean * (1 - mean) / spread - 1, 1.0), 1000.0)
-    return (F.col("total") + strength * parent) / (F.col("n") + strength)
+def _strength(groups: DataFrame, parents: int, noise: float) -> float:
+    """How many documents the level above counts for in a group's mean.
+
+    ``groups`` has the number and the sum of evidence of each group (``n``, ``total``) and of
+    its parent. What chance adds to the differences between groups, by the variance
+    ``noise`` of documents within them, is taken off first.
+    """
+    gap = F.col("total") / F.col("n") - F.col("parent_total") / F.col("parent_n")
+    between, spread, count = groups.agg(F.sum(F.col("n") * gap * gap), F.sum(F.col("n") - F.col("n") * F.col("n") / F.col("parent_n")), F.count(F.lit(1))).first()
+    variance = (between - (count - parents) * noise) / spread if spread else 0.0
+    return min(noise / variance, STRONGEST) if variance > 0 else STRONGEST
 
 
 def score_quality(df: DataFrame, model: TextClassifier, text: str, host: Column, path: Column) -> DataFrame:
@@ -59,12 +67,23 @@ def score_quality(df: DataFrame, model: TextClassifier, text: str, host: Column,
     row = F.struct([c for c in df.columns if c not in ("text_quality", "site_quality", "quality")]).alias("row")
     bounded = F.least(F.greatest(evidence(text), F.lit(LEAST)), F.lit(1 - LEAST)).alias("text_quality")
     judged = df.select(row, F.coalesce(host.cast("string"), F.lit("")).alias("host"), F.coalesce(path.cast("string"), F.lit("")).alias("path"), bounded)
-    paths = judged.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("total")).persist()
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n, total = paths.agg(F.sum("n"), F.sum("total")).first()
-    overall = F.lit(total / n if n else 0.5)
-    hosts = hosts.select("host", _shrunk(hosts, overall).alias("host_quality"))
-    expected = paths.join(hosts, "host").select("host", "path", _shrunk(paths, F.col("host_quality")).alias("site_quality"))
-    odds = _logit(F.col("text_quality")) + _logit(F.col("site_quality")) - _logit(overall)
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("text_quality").alias("total"), F.sum(F.col("text_quality") ** 2).alias("squares")]
+    paths = stored(judged.groupBy("host", "path").agg(*sums), "quality")
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("parent_n"), F.sum("total").alias("parent_total"))
+    groups = paths.join(hosts, "host")
+    n, total, within, count = paths.agg(F.sum("n"), F.sum("total"), F.sum(F.col("squares") - F.col("total") ** 2 / F.col("n")), F.count(F.lit(1))).first()
+    overall, noise = total / n if n else 0.5, max(within or 0.0, 0.0) / max((n or 0) - count, 1)
+    path_strength = _strength(groups, hosts.count(), noise)
+    top = hosts.select(F.col("parent_n").alias("n"), F.col("parent_total").alias("total"), F.lit(n).alias("parent_n"), F.lit(total).alias("parent_total"))
+    host_strength = _strength(top, 1, noise)
+
+    def others(group: str, strength: float, above: Column) -> Column:
+        """The mean of a group without the document itself, shrunk towards the level above."""
+        return (F.col(f"{group}total") - F.col("text_quality") + strength * above) / (F.col(f"{group}n") - 1 + strength)
+
+    site = others("", path_strength, others("parent_", host_strength, F.lit(overall)))
+    site = F.least(F.greatest(site, F.lit(LEAST)), F.lit(1 - LEAST)).alias("site_quality")
+    known = judged.join(small_side(groups.drop("squares")), ["host", "path"]).select("row", "text_quality", site)
+    odds = _logit(F.col("text_quality")) + _logit(F.col("site_quality")) - _logit(F.lit(overall))
     quality = F.when(F.length(F.col("row")[text]) > 0, 1 / (1 + F.exp(-odds))).otherwise(0.0).alias("quality")
-    return judged.join(small_side(expected), ["host", "path"]).select("row.*", "text_quality", "site_quality", quality)
+    return known.select("row.*", "text_quality", "site_quality", quality)

@@ -91,3 +91,52 @@ def test_shared_counts_hold_every_expression_of_the_corpus(spark):
 def test_toxicity_without_rows(spark):
     df = spark.createDataFrame([], "id long, text string, toxic int")
     assert df.select(toxicity(df, fit_toxicity_model(df, "id", "text", "toxic", df), "text")).count() == 0
+
+
+def mean(x):
+    return sum(x) / len(x)
+
+
+def site_expectations(rows):
+    """Two-level shrinkage in plain Python: (host, path, evidence) to what to expect of each row."""
+    def grouped(keys):
+        groups = {}
+        for key, row in zip(keys, rows, strict=True):
+            groups.setdefault(key, []).append(row[2])
+        return groups
+
+    paths, hosts, everything = grouped([r[:2] for r in rows]), grouped([r[0] for r in rows]), [r[2] for r in rows]
+    noise = sum((x - mean(g)) ** 2 for g in paths.values() for x in g) / max(len(rows) - len(paths), 1)
+
+    def strength(groups, parent, parents):
+        between = sum(len(g) * (mean(g) - mean(parent(k))) ** 2 for k, g in groups.items())
+        spread = sum(len(g) - len(g) ** 2 / len(parent(k)) for k, g in groups.items())
+        variance = (between - (len(groups) - parents) * noise) / spread if spread else 0
+        return min(noise / variance, 1e6) if variance > 0 else 1e6
+
+    k_path, k_host = strength(paths, lambda k: hosts[k[0]], len(hosts)), strength(hosts, lambda _: everything, 1)
+    found = []
+    for host, path, x in rows:
+        above = (sum(hosts[host]) - x + k_host * mean(everything)) / (len(hosts[host]) - 1 + k_host)
+        found.append((sum(paths[host, path]) - x + k_path * above) / (len(paths[host, path]) - 1 + k_path))
+    return found
+
+
+def test_sparse_sites_stay_near_the_overall_mean(spark):
+    class Evidence:
+        """A stand-in classifier: the text is the probability."""
+
+        labels = [0, 1]
+
+        def probabilities(self, text):
+            return [1 - float(text), float(text)]
+
+    rng = random.Random(6)
+    rows = [(f"h{h}", f"p{p}", round(min(max(rng.gauss(0.3 + 0.05 * (h % 9), 0.15), 0.01), 0.99), 4)) for h in range(40) for p in range(3) for _ in range(rng.choice([1, 3, 20]))]
+    rows += [("lonely", "p", 0.95)]
+    df = spark.createDataFrame([(i, *r[:2], str(r[2])) for i, r in enumerate(rows)], "good long, host string, path string, text string")
+    found = {r.good: r for r in score_quality(df, Evidence(), "text", F.col("host"), F.col("path")).collect()}
+    for i, want in enumerate(site_expectations(rows)):
+        assert abs(found[i].site_quality - want) < 1e-9
+    overall = sum(r[2] for r in rows) / len(rows)
+    assert abs(found[len(rows) - 1].site_quality - overall) < 0.02
