@@ -18,8 +18,8 @@ from flowsentry.session import small_side
 
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
-# Kinds of characters that are counted in each line. An edit changes two of the counts by one at most.
-COUNTED = ("012", "34", "56", "789", "eEtTnN", "aAoOiI", "sSrRhH", "lLdDcCuUmM")
+# Digits are counted in each line: many lines differ only in numbers. An edit changes two of the counts by one at most.
+COUNTED = "0123456789"
 # A short line that repeats is cut from a text only if it is a sentence of so many words.
 SENTENCE_WORDS = 5
 
@@ -49,20 +49,20 @@ def _entry(start: str, size: str) -> Column:
 
 
 def _counts() -> Column:
-    """How many characters of each kind a line has, modulo 256, in the eight bytes of one number."""
-    bytes_ = [f"shiftleft(cast((length(line) - length(translate(line, '{kind}', ''))) & 255 as bigint), {8 * i})" for i, kind in enumerate(COUNTED)]
-    return F.expr(" | ".join(bytes_)).alias("counts")
+    """How often a line has each digit, modulo 16, in the half bytes of one number."""
+    counts = [f"shiftleft(cast((length(line) - length(replace(line, '{c}', ''))) & 15 as bigint), {4 * i})" for i, c in enumerate(COUNTED)]
+    return F.expr(" | ".join(counts)).alias("counts")
 
 
-def _differ(kind: int) -> str:
-    """By how much two counts differ, on a circle of 256."""
-    x = f"((shiftright(a.counts, {8 * kind}) - shiftright(b.counts, {8 * kind})) & 255)"
-    return f"least({x}, 256 - {x})"
+def _differ(place: int) -> str:
+    """By how much two counts differ, on a circle of 16."""
+    x = f"abs((shiftright(a.counts, {4 * place}) & 15) - (shiftright(b.counts, {4 * place}) & 15))"
+    return f"least({x}, 16 - {x})"
 
 
 def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs of lines, ``a`` no longer than ``b``, of which b has a segment of a where it may be after a few edits."""
-    lines = lines.select("id", "line", F.length("line").alias("length"), _counts()).where(F.col("length") >= LEAST_LENGTH)
+    lines = lines.select("id", "line", F.length("line").alias("length"), "counts").where(F.col("length") >= LEAST_LENGTH)
     # Segment n of a line of ``size`` characters starts behind character first and ends with character last.
     first, last = "(size * (segment - 1) div (edits + 1))", "(size * segment div (edits + 1))"
     segments = F.explode(F.expr("sequence(1, cast(edits + 1 as int))")).alias("segment")
@@ -96,10 +96,10 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """
     lines = _lines(df, key, text)
     at = F.struct("doc", "line_no").alias("at")
-    different = stored(lines.select("id", "line", at).groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")), "repeated_lines")
+    different = stored(lines.select("id", "line", at).groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")).withColumn("counts", _counts()), "repeated_lines")
     pairs = stored(_candidates(different), "repeated_lines")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(different.join(small_side(wanted), "id", "left_semi"), "repeated_lines")
+    texts = stored(different.drop("counts", "times").join(small_side(wanted), "id", "left_semi"), "repeated_lines")
     side = {x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab"}
     close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, cast({_edits('length(line_a)')} as int)) >= 0")
     later = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("b").alias("id"), F.col("first_a").alias("earlier"))).otherwise(F.struct(F.col("a").alias("id"), F.col("first_b").alias("earlier")))

@@ -28,6 +28,8 @@ def test_repeated_lines_match_all_pairs(spark):
                 at = rng.randrange(len(line))
                 line = line[:at] + rng.choice(["", "x", "y" + line[at]]) + line[at + 1 :]
             lines.append(line)
+    # Counts of characters that pass 128 and 256.
+    lines += [c * n for c in "lM" for n in (127, 128, 255, 256)]
     rng.shuffle(lines)
     docs = [(i, "\n".join(lines[i * 4 : i * 4 + 4])) for i in range(len(lines) // 4)]
     found = {(r.doc, r.line_no) for r in repeated_lines(spark.createDataFrame(docs, "id long, text string"), "id", "text").collect()}
