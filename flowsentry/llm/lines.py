@@ -18,8 +18,9 @@ from flowsentry.session import small_side
 
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
-# Digits are counted in each line: many lines differ only in numbers. An edit changes two of the counts by one at most.
-COUNTED = "0123456789"
+# Characters that are counted in each line: variants of one text share segments, but rarely these counts.
+# An edit changes two of them by one at most.
+COUNTED = "eaintrsolhd0257"
 # A short line that repeats is cut from a text only if it is a sentence of so many words.
 SENTENCE_WORDS = 5
 
@@ -49,8 +50,8 @@ def _entry(start: str, size: str) -> Column:
 
 
 def _counts() -> Column:
-    """How often a line has each digit, modulo 16, in the half bytes of one number."""
-    counts = [f"shiftleft(cast((length(line) - length(replace(line, '{c}', ''))) & 15 as bigint), {4 * i})" for i, c in enumerate(COUNTED)]
+    """How often a line has each of the counted characters, modulo 16, in the half bytes of one number."""
+    counts = [f"shiftleft(cast((octet_length(line) - octet_length(replace(line, '{c}', ''))) & 15 as bigint), {4 * i})" for i, c in enumerate(COUNTED)]
     return F.expr(" | ".join(counts)).alias("counts")
 
 
@@ -77,7 +78,7 @@ def _candidates(lines: DataFrame) -> DataFrame:
     high = f"least({first} + segment - 1, {first} + less + edits + 1 - segment, length - ({last} - {first}))"
     places = others.where(f"{low} <= {high}").select("*", F.explode(F.expr(f"sequence(cast({low} as int), cast({high} as int))")).alias("place"))
     looked_up = places.select(_entry("place + 1", f"cast({last} - {first} as int)"), "id", "counts", "length")
-    # Many lines may share a segment and differ in a number, say; their counts tell most of them apart.
+    # Very many lines may share a segment; their counts tell most of them apart before any pair is made.
     close = f"{' + '.join(map(_differ, range(len(COUNTED))))} <= 2 * {_edits('a.length')}"
     pairs = own.alias("a").join(looked_up.alias("b"), F.expr(f"a.entry = b.entry and (a.length < b.length or a.length = b.length and a.id < b.id) and {close}"))
     return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
@@ -106,7 +107,7 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     replaced = close.select(later.alias("x")).select("x.*").groupBy("id").agg(F.min("earlier").alias("earlier"))
     # Most lines occur once and have no earlier near one.
     origin = different.select("id", "first", "times").join(replaced, "id", "left").where("times > 1 or earlier is not null")
-    origin = origin.select("id", F.coalesce("earlier", "first").alias("origin"))
+    origin = stored(origin.select("id", F.coalesce("earlier", "first").alias("origin")), "repeated_lines")
     found = lines.select("id", at, _telling().alias("telling")).join(small_side(origin), "id").where("at > origin").drop("id").distinct()
     return found.select("at.*", F.col("origin.doc").alias("first_doc"), F.col("origin.line_no").alias("first_line_no"), "telling")
 
