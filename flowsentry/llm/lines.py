@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.scratch import stored
-from flowsentry.session import small_side
 
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
 # Characters that are counted in each line: variants of one text share segments, but rarely these counts.
 # An edit changes two of them by one at most.
-COUNTED = "eaintrsolhd0257"
+COUNTED = "eaintrsolhdu0257"
 # A short line that repeats is cut from a text only if it is a sentence of so many words.
 SENTENCE_WORDS = 5
 
@@ -99,8 +98,8 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     at = F.struct("doc", "line_no").alias("at")
     different = stored(lines.select("id", "line", at).groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")).withColumn("counts", _counts()), "repeated_lines")
     pairs = stored(_candidates(different), "repeated_lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(different.drop("counts", "times").join(small_side(wanted), "id", "left_semi"), "repeated_lines")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts = stored(different.drop("counts", "times").join(wanted, "id", "left_semi"), "repeated_lines")
     side = {x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab"}
     close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, cast({_edits('length(line_a)')} as int)) >= 0")
     later = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("b").alias("id"), F.col("first_a").alias("earlier"))).otherwise(F.struct(F.col("a").alias("id"), F.col("first_b").alias("earlier")))
@@ -108,7 +107,7 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     # Most lines occur once and have no earlier near one.
     origin = different.select("id", "first", "times").join(replaced, "id", "left").where("times > 1 or earlier is not null")
     origin = stored(origin.select("id", F.coalesce("earlier", "first").alias("origin")), "repeated_lines")
-    found = lines.select("id", at, _telling().alias("telling")).join(small_side(origin), "id").where("at > origin").drop("id").distinct()
+    found = lines.select("id", at, _telling().alias("telling")).join(origin, "id").where("at > origin").drop("id").distinct()
     return found.select("at.*", F.col("origin.doc").alias("first_doc"), F.col("origin.line_no").alias("first_line_no"), "telling")
 
 
@@ -122,7 +121,7 @@ def without_repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     """
     cut = repeated_lines(df, key, text).where("telling").groupBy("doc").agg(F.collect_set("line_no").alias("cut"))
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"))
-    joined = rows.join(small_side(cut), F.col("key").eqNullSafe(F.col("doc")), "left")
+    joined = rows.join(cut, F.col("key").eqNullSafe(F.col("doc")), "left")
     # Inside the outer transform the text is split once, not once for each line.
     rest = F.transform(F.array(F.split(F.col("row")[text], "\n")), lambda lines: F.array_join(F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut")), lambda i: lines[i]), "\n"))[0]
     joined = joined.withColumn("rest", F.when(F.col("cut").isNotNull(), rest)).where("cut is null or trim(rest) <> ''")
