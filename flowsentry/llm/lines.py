@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.scratch import stored
+from flowsentry.session import small_side
 
 # Shorter lines repeat only if they are equal: one edit may well change what "Yes." or a heading says.
 LEAST_LENGTH = 40
 # Characters that are counted in each line: variants of one text share segments, but rarely these counts.
 # An edit changes two of them by one at most.
 COUNTED = "eaintrsolhdu0257"
+# Digests of lines that are broadcast to pick out their texts: 64 MB at most. More of them are joined by a shuffle.
+MOST_IDS = 4_000_000
 # A short line that repeats is cut from a text only if it is a sentence of so many words.
 SENTENCE_WORDS = 5
 
@@ -99,7 +102,7 @@ def repeated_lines(df: DataFrame, key: str, text: str) -> DataFrame:
     different = stored(lines.select("id", "line", at).groupBy("id").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("times"), F.first("line").alias("line")).withColumn("counts", _counts()), "repeated_lines")
     pairs = stored(_candidates(different), "repeated_lines")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = stored(different.drop("counts", "times").join(wanted, "id", "left_semi"), "repeated_lines")
+    texts = stored(different.drop("counts", "times").join(small_side(wanted, MOST_IDS), "id", "left_semi"), "repeated_lines")
     side = {x: texts.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}"), F.col("first").alias(f"first_{x}")) for x in "ab"}
     close = pairs.join(side["a"], "a").join(side["b"], "b").where(f"levenshtein(line_a, line_b, cast({_edits('length(line_a)')} as int)) >= 0")
     later = F.when(F.col("first_a") < F.col("first_b"), F.struct(F.col("b").alias("id"), F.col("first_a").alias("earlier"))).otherwise(F.struct(F.col("a").alias("id"), F.col("first_b").alias("earlier")))
