@@ -6,9 +6,9 @@ combination as often as the counts allow. What no combination completes is place
 best-fit, longest first. The work depends on the number of different lengths, not on
 the number of documents.
 
-Each partition packs its own documents, so no token crosses the network. A partition
-leaves about one sequence unfilled; tables in many tiny partitions pack better after
-``coalesce``.
+The plan is made once, on how many pieces of each length the whole table has, so it does
+not matter how documents lie over partitions. A piece then finds its sequence by its
+length and its rank among the pieces of that length; tokens stay where they were encoded.
 """
 
 from __future__ import annotations
@@ -16,15 +16,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flowsentry.llm.encoders import byte_level_encoder, tokenizer_path
+from flowsentry.llm.scratch import stored
+from flowsentry.session import small_side
 
-# Tokens that one task holds while it packs them: 256 MB.
-BLOCK_TOKENS = 2**26
+# Tokens that one task holds before it writes them: 8 MB.
+BLOCK_TOKENS = 2**21
+# Bits of a piece's rank among the pieces of its length.
+RANK_BITS = 44
+# One number for each input partition and length: a hundred megabytes at most are broadcast.
+MAX_BROADCAST_RANKS = 1_000_000
 
 
 class _Lengths:
@@ -110,22 +118,55 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, .
     return plan + [x for group in open_by_gap.values() for x in group]
 
 
-def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """For each piece its sequence and its offset there; and the number of sequences used."""
-    order = np.argsort(lengths, kind="stable")
-    counts = np.bincount(lengths, minlength=capacity + 1)
-    at = np.concatenate([[0], np.cumsum(counts)])[:-1].copy()
-    sequence, offset, used = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
-    counts[0] = 0
-    for combination, times in plan_sequences(counts, capacity):
-        filled = 0
-        for n in combination:
-            pieces = order[at[n] : at[n] + times]
-            at[n] += times
-            sequence[pieces], offset[pieces] = used + np.arange(times), filled
-            filled += n
-        used += times
-    return sequence, offset, used
+class SequencePlan:
+    """Where the pieces of a table go, given how many there are of each length."""
+
+    def __init__(self, counts: np.ndarray, capacity: int):
+        slots, ranks, self.sequences = [], np.zeros(capacity + 1, np.int64), 0
+        for combination, times in plan_sequences(counts, capacity):
+            filled = 0
+            for n in combination:
+                slots.append(((n << RANK_BITS) + int(ranks[n]), self.sequences, filled))
+                ranks[n] += times
+                filled += n
+            self.sequences += times
+        self.first, self.sequence, self.offset = np.array(sorted(slots), np.int64).reshape(-1, 3).T
+
+    def place(self, length: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sequence and offset of the pieces with these lengths and ranks (from 0 for each length)."""
+        piece = (length << RANK_BITS) + rank
+        slot = np.searchsorted(self.first, piece, "right") - 1
+        return self.sequence[slot] + piece - self.first[slot], self.offset[slot]
+
+
+def _token_pieces(df: DataFrame, key: str, text: str, tokenizer: tuple[str, str | None], capacity: int, end_id: int) -> DataFrame:
+    """Encoded pieces, each with the partition that made it and its number there among pieces of its length."""
+    end = np.array([end_id], "<u4").tobytes()
+    names = ["key", "piece", "start", "length", "ids", "part", "nth"]
+    types = [df.schema[key].dataType, T.IntegerType(), T.LongType(), T.LongType(), T.BinaryType(), T.IntegerType(), T.LongType()]
+
+    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = byte_level_encoder(tokenizer_path(*tokenizer))
+        part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
+        for batch in batches:
+            kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int64()]
+            rows, held = [], 0
+            for k, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                whole = encode(value or "") + end
+                tokens = len(whole) // 4
+                first = tokens % capacity or capacity
+                for piece, at in enumerate([0, *range(first, tokens, capacity)]):
+                    n = capacity if at else first
+                    rows.append((k, piece, at, n, whole[4 * at : 4 * (at + n)], part, seen[n]))
+                    seen[n] += 1
+                held += tokens
+                if held >= BLOCK_TOKENS:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=names)
+
+    return df.select(key, text).mapInArrow(encode_all, T.StructType([T.StructField(n, t) for n, t in zip(names, types)]))
 
 
 def pack_documents(
@@ -143,44 +184,23 @@ def pack_documents(
     counts from 0 and ``start`` is the number of the document's ids before it. Each
     document ends with ``end_id``; one with more than ``capacity`` ids is cut so that
     its first piece takes the remainder and all others are full. The pieces of a
-    sequence follow each other without gaps from ``offset`` 0. Sequence ids are
-    unique and not consecutive. Null texts count as empty (one ``end_id``); rows with
-    null or repeated keys are packed like others; an empty table gives an empty result.
+    sequence follow each other without gaps from ``offset`` 0. Sequence ids count from
+    0. Null texts count as empty (one ``end_id``); rows with null or repeated keys are
+    packed like others; very long texts become many full pieces; an empty table gives an
+    empty result.
     """
-    end = np.array([end_id], "<u4").tobytes()
-    fields = [df.schema[key], *(T.StructField(n, t) for n, t in [("piece", T.IntegerType()), ("start", T.LongType()), ("ids", T.BinaryType()), ("sequence_id", T.LongType()), ("offset", T.LongType())])]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoder(tokenizer_path(tokenizer, tokenizer_dir))
-        next_id = TaskContext.get().partitionId() << 40
-        keys, pieces, starts, ids, held = [], [], [], [], 0
-
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal next_id
-            sequence, offset, used = place_pieces(np.array([len(x) // 4 for x in ids], np.int64), capacity)
-            for i in range(0, len(ids), 4096):
-                part = slice(i, i + 4096)
-                columns = [pa.array(keys[part], key_type), pa.array(pieces[part], pa.int32()), pa.array(starts[part], pa.int64()), pa.array(ids[part], pa.binary()), pa.array(next_id + sequence[part]), pa.array(offset[part])]
-                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
-            next_id += used
-            for x in (keys, pieces, starts, ids):
-                x.clear()
-
-        for batch in batches:
-            key_type = batch.schema.field(0).type
-            for k, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                whole = encode(value or "") + end
-                first = len(whole) // 4 % capacity or capacity
-                for piece, at in enumerate([0, *range(first, len(whole) // 4, capacity)]):
-                    keys.append(k)
-                    pieces.append(piece)
-                    starts.append(at)
-                    ids.append(whole[4 * at : 4 * (at + capacity if at else first)])
-                held += len(whole) // 4
-                if held >= BLOCK_TOKENS:
-                    yield from packed()
-                    held = 0
-        if ids:
-            yield from packed()
-
-    return df.select(key, text).mapInArrow(pack, T.StructType(fields))
+    pieces = stored(_token_pieces(df, key, text, (tokenizer, tokenizer_dir), capacity, end_id), "token_pieces")
+    made = stored(pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")), "token_pieces")
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, n in made.groupBy("length").agg(F.sum("n")).collect():
+        counts[length] = n
+    plan = SequencePlan(counts, capacity)
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(("sequence_id", "offset"), plan.place(length.to_numpy(), rank.to_numpy()))))
+
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = made.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    placed = pieces.join(small_side(ranks, MAX_BROADCAST_RANKS), ["part", "length"]).withColumn("at", place("length", F.col("before") + F.col("nth")))
+    return placed.select(F.col("key").alias(key), "piece", "start", "ids", "at.sequence_id", "at.offset")

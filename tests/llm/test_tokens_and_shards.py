@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flowsentry.llm.encoders import byte_level_encoder, piece_counter, tokenizer_path
-from flowsentry.llm.packing import pack_documents, place_pieces
+from flowsentry.llm.packing import SequencePlan, pack_documents
 from flowsentry.llm.sharding import shuffled_shards
 from flowsentry.llm.token_counts import count_tokens
 
@@ -32,6 +32,13 @@ def test_word_memory_gives_the_tokens_of_the_whole_text(libraries, text):
     assert piece_counter(tokenizer_path("piece_bpe_32k.model"))(text) == len(pieces.encode(text))
 
 
+def place_pieces(lengths, capacity):
+    """Sequence and offset of each piece, and the number of sequences."""
+    plan = SequencePlan(np.bincount(lengths, minlength=capacity + 1), capacity)
+    rank = np.array([np.sum(lengths[:i] == n) for i, n in enumerate(lengths)])
+    return *plan.place(lengths, rank), plan.sequences
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(1, 20), min_size=1, max_size=60))
 def test_pieces_fill_sequences_without_gaps(lengths):
@@ -68,6 +75,21 @@ def test_packed_pieces_give_the_documents_back(spark):
     assert pack_documents(df.limit(0), "id", "text").count() == 0
 
 
+def test_packing_does_not_depend_on_how_documents_lie_over_partitions(spark):
+    # Short documents lie in other partitions than the long ones that they complete.
+    df = spark.range(2000).select("id", F.repeat(F.lit("a "), (F.col("id") % 900 + 10).cast("int")).alias("text"))
+    rows = pack_documents(df.repartitionByRange(40, F.length("text")), "id", "text").select("id", F.expr("octet_length(ids) div 4").alias("n"), "sequence_id", "offset").collect()
+    by = defaultdict(list)
+    for r in rows:
+        by[r.sequence_id].append((r.offset, r.n))
+    for pieces in by.values():
+        pieces.sort()
+        assert [o for o, _ in pieces] == np.cumsum([0, *(n for _, n in pieces[:-1])]).tolist()
+        assert sum(pieces[-1]) <= 1024
+    assert len({r.id for r in rows}) == 2000
+    assert len(by) <= 1.005 * -(-sum(r.n for r in rows) // 1024)
+
+
 def test_shards_hold_every_row_once_in_random_order(spark):
     df = spark.range(1000).select(F.when(F.col("id") > 600, F.col("id")).alias("id"), F.repeat(F.lit("x"), (F.col("id") % 50).cast("int")).alias("text"), F.lit(7).alias("slot"), F.lit("b").alias("bucket"))
     rows = shuffled_shards(df, 3, ["id"], F.length("text"), bucket_bytes=5000).collect()
