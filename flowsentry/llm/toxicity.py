@@ -5,10 +5,10 @@ Kneser-Ney smoothing, an expression counts by the number of different texts it o
 in, known expressions give up a fixed discount, and that mass goes to counts that both
 classes share. These come from a table of every expression in the whole corpus, which
 Spark builds and keeps distributed; only its rows for known expressions enter the model.
-What is rare thus gets nearly the same probability from both classes. A word that neither class knows is read as the longest start of
-it that they know, so unseen forms of a known word are recognised. A text is judged by
-its length-normalised log-likelihood ratio, over the whole text and over its most toxic
-passage.
+What one text alone shows thus changes a score little, but it counts. A word that
+neither class knows is read as the longest start of it that they know, so unseen forms
+of a known word are recognised. A text is judged by its length-normalised log-likelihood
+ratio, over the whole text and over its most toxic passage.
 """
 
 from __future__ import annotations
@@ -26,46 +26,51 @@ from flowsentry.llm.linear_text import labelled_sample
 
 # The class models' bound: whole texts of so many documents of each label.
 SAMPLE_PER_LABEL = 4000
-# Characters fall into 64 symbols: 0 for what ends a word, letters, and 37 for bytes beyond ASCII.
-SYMBOL_BITS = 6
-# Characters of a word that the models tell apart.
-DEPTH = 10
+# Bytes of a word whose starts are expressions too; the whole word always is one.
+START_BYTES = 16
 # Texts whose expressions a task counts at once.
 BLOCK_TEXTS = 1000
-DISCOUNT = 1.0
-# Texts of the sample in which an expression must occur to be known.
-KNOWN = 8
+DISCOUNT = 0.75
+# Each class counts as if so many more texts of the smaller one had every expression, so that one text proves little.
+UNSEEN_TEXTS = 1.0
 PASSAGE_WORDS = 3
 WORST_WORDS = 4
 
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_ODD), -1, 2**64))
 
-def _symbol_table() -> np.ndarray:
-    table = np.zeros(256, np.uint8)
-    table[ord("a") : ord("z") + 1] = table[ord("A") : ord("Z") + 1] = 1 + np.arange(26)
-    table[128:] = 27 + np.arange(128) % 37
-    return table
 
+def _byte_codes() -> np.ndarray:
+    """A random number for each byte of a word; 0 for what stands between words."""
+    codes = np.random.default_rng(9).integers(1, 2**63, 256, np.uint64)
+    letters = np.zeros(256, bool)
+    letters[ord("a") : ord("z") + 1] = letters[128:] = True
+    return np.where(letters, codes, np.uint64(0))
 
-SYMBOLS = _symbol_table()
+
+BYTE_CODES = _byte_codes()
 
 
 def _word_starts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all starts of the text's words, the whole words included, and where each word's last one is."""
-    s = SYMBOLS[np.frombuffer(text.lower().encode("utf-8", "replace") + b" ", np.uint8)].astype(np.uint64)
+    """Codes of the starts of the text's words and of the whole words, and where each whole word is among them."""
+    s = BYTE_CODES[np.frombuffer(text.lower().encode("utf-8", "replace") + b" ", np.uint8)]
     at = np.arange(len(s))
     ends = s == 0
     last = np.maximum.accumulate(np.where(ends, at, -1))
-    since = at - np.concatenate([[-1], last[:-1]])  # characters since the word's start
-    padded = np.concatenate([np.zeros(DEPTH - 1, np.uint64), s])
-    code = np.zeros(len(s), np.uint64)
-    for i in range(DEPTH):
-        code = (code << np.uint64(SYMBOL_BITS)) | padded[i : i + len(s)]
+    before = np.concatenate([[-1], last[:-1]])  # where the word before ended
+    since = at - before
+    # A polynomial hash of the bytes since the word's start, from one running sum over the text.
+    powers = np.full(len(s), _ODD)
+    powers[0] = 1
+    powers = np.cumprod(powers, dtype=np.uint64)
+    unscaled = np.full(len(s), _INVERSE)
+    unscaled[0] = 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(s * np.cumprod(unscaled, dtype=np.uint64), dtype=np.uint64)])
+    code = (total[1:] - total[before + 1]) * powers
     # A word's end counts as one more character, which sets "ass" apart from the start of "assign".
-    keep = (since <= DEPTH) & ~(ends & (since == 1))
-    code, since = code[keep], since[keep]
-    code &= (np.uint64(1) << (np.uint64(SYMBOL_BITS) * since.astype(np.uint64))) - np.uint64(1)
-    final = np.flatnonzero(np.concatenate([since[1:] == 1, [True]])) if len(since) else since
-    return code.astype(np.int64), final
+    keep = np.where(ends, since > 1, since <= START_BYTES)
+    code = code[keep] ^ (code[keep] >> np.uint64(29))
+    return code.astype(np.int64), np.flatnonzero(ends[keep])
 
 
 def _texts_with(texts: list[str]) -> pd.Series:
@@ -98,7 +103,7 @@ def _shares_of(expressions: pd.Index, shared: DataFrame) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    known: pd.Index  # expressions
+    known: pd.Index  # expressions: words and starts of words
     ratios: np.ndarray  # their log-likelihood ratios, and a last NaN for all others
     weights: np.ndarray
 
@@ -132,12 +137,13 @@ def fit_toxicity_model(df: DataFrame, key: str, text: str, label: str, corpus: D
     texts = [[t for i, (t, y) in enumerate(rows) if y == c and i % 4] for c in (0, 1)]
     counts = [_texts_with(t) for t in texts]
     both = counts[0].add(counts[1], fill_value=0)
-    known = both.index[both >= KNOWN]
+    known = both.index
+    unseen = UNSEEN_TEXTS / max(min(map(len, texts)), 1)
     shared, shares = _shares_of(known, shared_counts(corpus, text)), []
     for c, n in zip(counts, map(len, texts), strict=True):
         given_up = np.minimum(c, DISCOUNT).sum() / max(c.sum(), 1)
         own = np.maximum(c.reindex(known, fill_value=0).to_numpy() - DISCOUNT, 0) / max(n, 1)
-        shares.append(own + (given_up + 1 / max(n, 1)) * shared + 1e-9)
+        shares.append(own + given_up * shared + unseen)
     model = ToxicityModel(known, np.append(np.log(shares[1] / shares[0]), np.nan), np.zeros(4))
     held = [r for i, r in enumerate(rows) if not i % 4]
     if held:

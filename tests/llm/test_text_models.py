@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm.language import fit_language_model, identify_language
 from flowsentry.llm.quality import fit_quality_model, score_quality
-from flowsentry.llm.toxicity import fit_toxicity_model, shared_counts, toxicity
+from flowsentry.llm.toxicity import _word_starts, fit_toxicity_model, shared_counts, toxicity
 
 # Made-up languages and insults for the tests.
 WORDS = {"aa": "lamo tari seno kuva rilo mena".split(), "bb": "grunz schta zwolk pfrand krolz".split()}
@@ -88,6 +88,28 @@ def test_shared_counts_hold_every_expression_of_the_corpus(spark):
     assert sorted(found.values()) == sorted(starts.values())
 
 
+def test_a_rare_toxic_word_raises_the_score(spark):
+    rng = random.Random(4)
+    # Made-up insults; the last one occurs in four toxic texts only.
+    rows = [(i, text("aa", rng, ["snarfle"] if i % 3 == 0 else ()) + (" quibzod" if i in (3, 6, 9, 15) else ""), int(i % 3 == 0)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, text string, toxic int")
+    model = fit_toxicity_model(df, "id", "text", "toxic", df)
+    assert model.score("lamo tari seno quibzod") > model.score("lamo tari seno kuva")
+
+
+def test_words_are_told_apart_to_their_end():
+    def whole(word):
+        codes, final = _word_starts(word)
+        return codes[final].tolist()
+
+    assert whole("переводчик") != whole("перевозка")
+    assert whole("a" * 5000 + "b") != whole("a" * 5000 + "c")
+    assert whole("one two, One") == whole("one") + whole("two") + whole("one")
+    assert whole("") == whole(" 12 ") == []
+    # Starts are shared by the forms of a word.
+    assert set(_word_starts("assigning")[0][:6]) <= set(_word_starts("assign")[0])
+
+
 def test_toxicity_without_rows(spark):
     df = spark.createDataFrame([], "id long, text string, toxic int")
     assert df.select(toxicity(df, fit_toxicity_model(df, "id", "text", "toxic", df), "text")).count() == 0
