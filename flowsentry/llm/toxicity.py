@@ -28,7 +28,7 @@ from flowsentry.llm.linear_text import labelled_sample
 SAMPLE_PER_LABEL = 4000
 # Bytes of a word whose starts are expressions too; the whole word always is one.
 START_BYTES = 16
-# Texts whose expressions a task counts at once.
+# Texts whose expressions are counted at once.
 BLOCK_TEXTS = 1000
 DISCOUNT = 0.75
 # Each class counts as if so many more texts of the smaller one had every expression, so that one text proves little.
@@ -95,8 +95,8 @@ def shared_counts(df: DataFrame, text: str) -> DataFrame:
 
 def _shares_of(expressions: pd.Index, shared: DataFrame) -> np.ndarray:
     """For each of these expressions, the share of all texts that contain it."""
-    wanted = shared.sparkSession.createDataFrame(pa.table({"expression": pa.array([-1, *expressions], pa.int64())}))
-    rows = shared.join(F.broadcast(wanted), "expression").toArrow()
+    wanted = shared.sparkSession.createDataFrame(pa.table({"expression": np.append(expressions.to_numpy(), -1)}))
+    rows = shared.join(wanted.hint("shuffle_hash"), "expression").toArrow()
     texts = pd.Series(rows["texts"].to_numpy(), index=rows["expression"].to_numpy())
     return texts.reindex(expressions, fill_value=0).to_numpy() / max(texts.get(-1, 0), 1)
 
@@ -135,7 +135,7 @@ def fit_toxicity_model(df: DataFrame, key: str, text: str, label: str, corpus: D
     sample, totals = labelled_sample(df.where(F.length(text) > 0).select(key, text, label), label, key, per_label)
     rows = [(r[1], int(r[2])) for r in sample]
     texts = [[t for i, (t, y) in enumerate(rows) if y == c and i % 4] for c in (0, 1)]
-    counts = [_texts_with(t) for t in texts]
+    counts = [pd.concat([_texts_with(t[at : at + BLOCK_TEXTS]) for at in range(0, len(t) or 1, BLOCK_TEXTS)]).groupby(level=0).sum() for t in texts]
     both = counts[0].add(counts[1], fill_value=0)
     known = both.index
     unseen = UNSEEN_TEXTS / max(min(map(len, texts)), 1)
