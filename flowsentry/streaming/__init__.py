@@ -58,11 +58,11 @@ def read_messages(spark: SparkSession, source: str = "kafka", options: dict | No
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Reads ``folder/table.parquet`` (and later files of that name pattern) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Reads ``folder/table.parquet``, a file or a folder of files (and later ones of that name pattern), as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def read_json_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
@@ -122,7 +122,9 @@ def store_once(stream: DataFrame, path: str, checkpoint: str, key: str, trigger:
                 if error.getCondition() != "PATH_NOT_FOUND":
                     raise
             bloom = {f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
-            new.select(schema.names).write.mode("append").options(**bloom).partitionBy("dt").parquet(path)
+            # Few large files for each date, rather than one for each date from every task.
+            new = new.select(schema.names).hint("rebalance", F.col("dt"))
+            new.write.mode("append").options(**bloom).partitionBy("dt").parquet(path)
         finally:
             batch.unpersist()
 
