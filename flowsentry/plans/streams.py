@@ -30,10 +30,9 @@ def _run(query) -> None:
 
 
 def _messages_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    options = {"pathGlobFilter": "flow_messages*.parquet"}
-    if max_files:
-        options["maxFilesPerTrigger"] = str(max_files)
-    return streaming.read_messages(spark, source="parquet", options=options, schema=MESSAGE_SCHEMA, path=data_dir)
+    options = {"maxFilesPerTrigger": str(max_files)} if max_files else {}
+    path = f"{data_dir.rstrip('/')}/flow_messages*.parquet"
+    return streaming.read_messages(spark, source="parquet", options=options, schema=MESSAGE_SCHEMA, path=path)
 
 
 def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,3 +21,7 @@ def same_rows(job, spark, data_root, folders) -> bool:
 
 def test_archive(spark, data_root, folders):
     assert same_rows(streams.archive_extended_flows, spark, data_root, folders)
+
+
+def test_messages(spark, data_root, folders):
+    assert same_rows(streams.read_message_stream, spark, data_root, folders)
