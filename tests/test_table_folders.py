@@ -25,3 +25,7 @@ def test_archive(spark, data_root, folders):
 
 def test_messages(spark, data_root, folders):
     assert same_rows(streams.read_message_stream, spark, data_root, folders)
+
+
+def test_rollups(spark, data_root, folders):
+    assert same_rows(streams.maintain_traffic_rollups, spark, data_root, folders)
