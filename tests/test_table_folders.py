@@ -34,3 +34,7 @@ def test_rollups(spark, data_root, folders):
 def test_scoring(spark, data_root, folders):
     model = streams.scoring_model(spark, f"{data_root}/sf0.001")
     assert same_rows(lambda spark, data_dir: streams.score_flow_stream(spark, data_dir, model), spark, data_root, folders)
+
+
+def test_attack_profile(spark, data_root, folders):
+    assert same_rows(streams.stream_attack_profile, spark, data_root, folders)
