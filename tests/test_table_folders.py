@@ -38,3 +38,7 @@ def test_scoring(spark, data_root, folders):
 
 def test_attack_profile(spark, data_root, folders):
     assert same_rows(streams.stream_attack_profile, spark, data_root, folders)
+
+
+def test_suspicious_verdicts(spark, data_root, folders):
+    assert same_rows(streams.stream_suspicious_verdicts, spark, data_root, folders)
