@@ -47,3 +47,7 @@ def test_suspicious_verdicts(spark, data_root, folders):
 def test_timeline(spark, data_root, folders):
     # Late rows of a feed in several batches are left out, so only one batch is compared.
     assert same_rows(streams.stream_traffic_timeline, spark, data_root, folders)
+
+
+def test_tail(spark, data_root, folders):
+    assert same_rows(streams.tail_verdicts, spark, data_root, folders)
