@@ -51,3 +51,8 @@ def test_timeline(spark, data_root, folders):
 
 def test_tail(spark, data_root, folders):
     assert same_rows(streams.tail_verdicts, spark, data_root, folders)
+
+
+def test_watched_flow(spark, data_root, folders):
+    flow_id = spark.read.parquet(f"{folders}/verdicts.parquet").first()["flow_id"]
+    assert same_rows(lambda spark, data_dir: streams.watch_flow(spark, data_dir, flow_id), spark, data_root, folders)
