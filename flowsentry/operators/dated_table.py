@@ -39,8 +39,9 @@ def read_dated_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def insert_rows(table: str, rows: DataFrame) -> None:
-    """Adds rows, which have ``dt``, to the dates where they belong."""
-    rows.select(read_dated_table(rows.sparkSession, table).columns).write.insertInto(table)
+    """Adds rows, which have ``dt``, to the dates where they belong, in few files for each date."""
+    rows = rows.select(read_dated_table(rows.sparkSession, table).columns)
+    rows.hint("rebalance", F.col("dt")).write.insertInto(table)
 
 
 def replace_dates(table: str, rows: DataFrame, dates: Iterable[dt.date]) -> None:
