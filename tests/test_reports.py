@@ -3,8 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from flowsentry.features import numeric_features
+from flowsentry.features import drift, numeric_features
+from flowsentry.functions.ranking import running_sums
+from flowsentry.functions.state import flag_columns
 from flowsentry.operators import feeds
 from flowsentry.operators.investigation import attack_incidents
 from flowsentry.plans import preparation, training
@@ -58,6 +62,18 @@ def test_feature_drift_equals_a_direct_comparison(spark, data_root):
         assert (r.live_rows, r.training_rows) == ((live.zone == r.zone).sum(), len(training))
 
 
+def test_drift_orders_training_values_once_for_all_zones(spark, monkeypatch):
+    ordered = []
+    monkeypatch.setattr(drift, "running_sums", lambda df, *args: ordered.append(df.count()) or running_sums(df, *args))
+    rest = {"proto": F.lit("tcp"), "dst_rate": F.lit(0.0), **{c: F.lit(0) for c in flag_columns()}}
+    training = spark.range(400).select((F.col("id") / 2).alias("src_rate")).withColumns(rest)
+    live = spark.range(10).select(F.concat(F.lit("zone "), "id").alias("zone"), F.col("id").cast("double").alias("src_rate")).withColumns(rest)
+    found = {(r.zone, r.feature): r.drift for r in drift.feature_drift(live, training).collect()}
+    assert max(ordered) < 500
+    # Of the 400 training rates 2 * 7 are less than 7, and 385 are more.
+    assert found["zone 7", "src_rate"] == pytest.approx(385 / 400) and found["zone 7", "dst_rate"] == 0
+
+
 def test_an_incident_ends_with_a_pause_of_more_than_half_an_hour(spark):
     minutes = [0, 30, 60.01, 61, 95]
     rows = [(i, "a", "x", " " if i == 1 else "t", 1, START + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
