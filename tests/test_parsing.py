@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from flowsentry.functions.parsing import cast_measures, fill_missing, message_problem, parse_flows, to_rate
+from flowsentry.functions.parsing import cast_measures, fill_missing, message_problem, parse_extended, parse_flows, to_rate
 from flowsentry.vocab import FLOW_FIELDS, WIRE_KEYS
 
 NUMBER = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -107,6 +107,18 @@ def test_parse_edge_cases(spark):
     assert parsed[9]["src_addr"] is None and parsed[9]["proto"] == "tcp"
 
 
+@pytest.mark.parametrize("parse", [lambda df: cast_measures(parse_flows(df)), parse_extended])
+def test_each_text_is_parsed_once(spark, parse):
+    messages = spark.range(3).selectExpr("id as msg_id", """concat('{"SrcRate":"', id, '"}') as value""")
+    plan = parse(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_rate_text_is_searched_once(spark):
+    rates = spark.range(3).select(to_rate(F.col("id").cast("string")).alias("rate"))
+    assert rates._jdf.queryExecution().optimizedPlan().toString().count("regexp") == 1
+
+
 def test_fill_missing(spark):
     df = spark.createDataFrame(
         [(1, None, None, float("nan")), (2, "", "tcp", 2.5), (3, "INT", None, float("inf"))],
